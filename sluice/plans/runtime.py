@@ -1,0 +1,130 @@
+"""Where jobs keep intermediate and output data, and how they cut lineage.
+
+All job outputs, checkpoints and state live under one *shared root*: the
+folder named by the session's ``spark.checkpoint.dir`` (or an explicit
+``SparkContext.setCheckpointDir``). On a cluster that folder must be on
+storage every executor can reach, so a lost executor never loses data.
+Only a local-mode session without the setting gets a fresh private folder.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_LOCAL_ROOTS: dict[int, str] = {}
+
+
+def shared_root(spark: SparkSession) -> str:
+    """Return the shared folder for this session, setting the checkpoint dir if needed."""
+    sc = spark.sparkContext
+    conf_dir = sc.getConf().get("spark.checkpoint.dir", None)
+    if conf_dir:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(conf_dir)
+        return conf_dir.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current is not None:
+        # setCheckpointDir appends a random sub folder; its parent is the chosen root.
+        return current.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; a cluster needs a shared folder for job state"
+        )
+    key = id(sc)
+    if key not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="sluice-")
+    sc.setCheckpointDir(_LOCAL_ROOTS[key])
+    return _LOCAL_ROOTS[key]
+
+
+def run_dir(spark: SparkSession, job: str) -> str:
+    """A new, unique folder for one run of ``job`` under the shared root."""
+    return f"{shared_root(spark)}/sluice/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the reliable checkpoint folder and return the re-read frame.
+
+    This cuts lineage (a lost executor does not force recomputation from the
+    sources) and makes row identity stable for the steps that follow.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def join_checked(
+    big: DataFrame,
+    small: DataFrame,
+    on,
+    how: str = "inner",
+    max_rows: int = 2_000_000,
+) -> DataFrame:
+    """Join ``big`` to ``small``, broadcasting ``small`` only when its size is proven.
+
+    ``small`` is materialized once and counted; within ``max_rows`` it is
+    broadcast, so ``big`` is never shuffled and a hot key costs nothing.
+    Beyond that the join is left to a shuffle join, where adaptive execution
+    splits skewed partitions.
+    """
+    small = materialize(small)
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created (for example an empty landing folder)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hpath, True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub folders of ``path`` (empty when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+
+
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Atomically publish a small text marker (write then rename)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    final = jvm.org.apache.hadoop.fs.Path(path)
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    fs = final.getFileSystem(conf)
+    out = fs.create(tmp, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    if fs.exists(final):
+        fs.delete(final, False)
+    fs.rename(tmp, final)
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(conf)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    line = reader.readLine()
+    reader.close()
+    return line
