@@ -244,3 +244,173 @@ def customer_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
         ["lastmodified", "email", "first_name", "last_name", "address", "phone_number", "is_deleted"],
     )
     return _fresh(spark, "customer_upsert_latest", merged)
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return; the
+# tables are views named after them.
+
+PRODUCT_SALES_SQL = """
+WITH c AS (
+  SELECT DISTINCT * FROM shop_orders
+  WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL AND order_date IS NOT NULL
+    AND order_status IS NOT NULL AND quantity IS NOT NULL AND price IS NOT NULL AND lastmodified IS NOT NULL
+    AND is_deleted IS NOT NULL
+)
+SELECT product_id, CAST(sum(CAST(quantity AS DECIMAL(10,0)) * price) AS DECIMAL(38,2)) AS total_sales,
+       count(*) AS order_count
+FROM c GROUP BY product_id
+"""
+
+COMPLETED_MULTI_UNIT_ORDERS_SQL = """
+SELECT order_id, customer_id, quantity, price FROM shop_orders
+WHERE order_status = 'Completed' AND quantity >= 2
+"""
+
+PRODUCTS_PER_CATEGORY_SQL = """
+SELECT category, list_sort(list(product_id)) AS product_ids, count(*) AS product_count
+FROM shop_products GROUP BY category
+"""
+
+NEWEST_ORDERS_PREVIEW_SQL = """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY lastmodified DESC NULLS LAST, order_id) AS position, * FROM shop_orders
+) WHERE position <= 5
+"""
+
+CATEGORY_REVENUE_SQL = """
+SELECT upper(trim(p.category, ' \t\n\r')) AS category,
+       CAST(sum(CAST(o.quantity AS DECIMAL(10,0)) * o.price) AS DECIMAL(38,2)) AS revenue,
+       sum(o.quantity) AS units, count(*) AS orders
+FROM shop_orders o JOIN shop_products p ON o.product_id = p.product_id
+WHERE NOT coalesce(o.is_deleted, false) AND o.quantity IS NOT NULL AND o.price IS NOT NULL
+GROUP BY 1
+"""
+
+CUSTOMER_SPEND_SQL = """
+SELECT customer_id, count(*) AS orders,
+       coalesce(CAST(sum(CAST(quantity AS DECIMAL(10,0)) * price) AS DECIMAL(38,2)), 0) AS spend,
+       min(order_date) AS first_order, max(order_date) AS last_order
+FROM shop_orders
+WHERE NOT coalesce(is_deleted, false) AND customer_id IS NOT NULL
+GROUP BY customer_id
+"""
+
+TOP_TEN_SPENDERS_SQL = """
+WITH s AS (
+  SELECT customer_id, coalesce(CAST(sum(CAST(quantity AS DECIMAL(10,0)) * price) AS DECIMAL(38,2)), 0) AS spend
+  FROM shop_orders WHERE NOT coalesce(is_deleted, false) AND customer_id IS NOT NULL GROUP BY customer_id
+)
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY spend DESC, customer_id) AS INTEGER) AS rank, customer_id, spend FROM s)
+WHERE rank <= 10
+"""
+
+DAILY_REVENUE_SQL = """
+SELECT CAST(order_date AS DATE) AS day, count(*) AS orders, sum(quantity) AS units,
+       CAST(sum(CAST(quantity AS DECIMAL(10,0)) * price) AS DECIMAL(38,2)) AS revenue
+FROM shop_orders
+WHERE NOT coalesce(is_deleted, false) AND order_date IS NOT NULL
+  AND (order_status IS NULL OR lower(trim(order_status, ' \t\n\r')) <> 'cancelled')
+GROUP BY 1
+"""
+
+STATUS_COUNTS_SQL = """
+SELECT lower(trim(order_status, ' \t\n\r')) AS status, count(*) AS orders,
+       count(*) FILTER (WHERE is_deleted) AS deleted
+FROM shop_orders GROUP BY 1
+"""
+
+CATEGORY_STOCK_VALUE_SQL = """
+SELECT upper(trim(category, ' \t\n\r')) AS category, count(*) AS products, sum(stock_quantity) AS units,
+       CAST(sum(CAST(stock_quantity AS DECIMAL(10,0)) * price) AS DECIMAL(38,2)) AS stock_value,
+       count(*) FILTER (WHERE stock_quantity = 0) AS out_of_stock
+FROM shop_products WHERE NOT coalesce(is_deleted, false) GROUP BY 1
+"""
+
+CUSTOMER_NOT_NULL_VIOLATIONS_SQL = """
+SELECT customer_id, email, lastmodified,
+       list_filter([CASE WHEN customer_id IS NULL THEN 'customer_id' END,
+                    CASE WHEN first_name IS NULL THEN 'first_name' END,
+                    CASE WHEN last_name IS NULL THEN 'last_name' END,
+                    CASE WHEN email IS NULL THEN 'email' END], lambda x: x IS NOT NULL) AS null_columns
+FROM shop_customers
+WHERE customer_id IS NULL OR first_name IS NULL OR last_name IS NULL OR email IS NULL
+"""
+
+CUSTOMER_KEY_REPEATS_SQL = """
+SELECT 'customer_id' AS key_name, customer_id AS key_value, count(*) AS occurrences
+FROM shop_customers WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1
+UNION ALL
+SELECT 'email', email, count(*) FROM shop_customers WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1
+"""
+
+OVERLONG_TEXT_SQL = """
+SELECT 'shop_customers' AS table_name, customer_id AS row_key, c AS column_name, len AS length, m AS max_length
+FROM (
+  SELECT customer_id, 'customer_id' AS c, length(customer_id) AS len, 255 AS m FROM shop_customers
+  UNION ALL SELECT customer_id, 'first_name', length(first_name), 255 FROM shop_customers
+  UNION ALL SELECT customer_id, 'last_name', length(last_name), 255 FROM shop_customers
+  UNION ALL SELECT customer_id, 'email', length(email), 255 FROM shop_customers
+  UNION ALL SELECT customer_id, 'phone_number', length(phone_number), 20 FROM shop_customers
+) WHERE len > m
+UNION ALL
+SELECT 'shop_products', product_id, c, len, m
+FROM (
+  SELECT product_id, 'product_id' AS c, length(product_id) AS len, 255 AS m FROM shop_products
+  UNION ALL SELECT product_id, 'product_name', length(product_name), 255 FROM shop_products
+  UNION ALL SELECT product_id, 'category', length(category), 255 FROM shop_products
+) WHERE len > m
+"""
+
+CUSTOMERS_WITH_DEFAULTS_SQL = """
+SELECT customer_id, first_name, last_name, email, address, phone_number,
+       TIMESTAMPTZ '2024-07-01 00:00:00+00' AS lastmodified, false AS is_deleted
+FROM shop_customers
+"""
+
+ORDERS_AFTER_TWO_INSERTS_SQL = """
+WITH base AS (SELECT * FROM shop_orders WHERE order_date < TIMESTAMP '2024-06-01' OR order_date IS NULL),
+a AS (SELECT * FROM shop_orders WHERE order_date >= TIMESTAMP '2024-06-01'),
+a_ok AS (
+  SELECT (SELECT count(*) FILTER (WHERE order_id IS NULL) = 0 AND count(order_id) = count(DISTINCT order_id) FROM a)
+     AND NOT EXISTS (SELECT 1 FROM a JOIN base USING (order_id)) AS ok
+),
+t1 AS (
+  SELECT *, 'base' AS accepted_by FROM base
+  UNION ALL SELECT a.*, 'A' FROM a, a_ok WHERE a_ok.ok
+),
+b AS (
+  SELECT order_id, customer_id, product_id, order_date, order_status, quantity, price, lastmodified, is_deleted
+  FROM order_deltas WHERE batch_id = 35
+),
+b_ok AS (
+  SELECT (SELECT count(*) FILTER (WHERE order_id IS NULL) = 0 AND count(order_id) = count(DISTINCT order_id) FROM b)
+     AND NOT EXISTS (SELECT 1 FROM b JOIN t1 USING (order_id)) AS ok
+)
+SELECT * FROM t1
+UNION ALL SELECT b.*, 'B' FROM b, b_ok WHERE b_ok.ok
+"""
+
+CANCEL_OLD_PENDING_SQL = """
+WITH m AS (
+  SELECT *, coalesce(order_status = 'Pending' AND order_date < TIMESTAMP '2024-01-01', false) AS hit FROM shop_orders
+)
+SELECT order_id, customer_id, product_id, order_date,
+       CASE WHEN hit THEN 'Cancelled' ELSE order_status END AS order_status,
+       CASE WHEN hit THEN 0 ELSE quantity END AS quantity,
+       price,
+       CASE WHEN hit AND (order_status IS DISTINCT FROM 'Cancelled' OR quantity IS DISTINCT FROM 0)
+            THEN TIMESTAMPTZ '2024-07-01 00:00:00+00' ELSE lastmodified END AS lastmodified,
+       is_deleted
+FROM m
+"""
+
+LATEST_CUSTOMER_OFFERS_SQL = """
+SELECT customer_id, first_name, last_name, email, address, phone_number, lastmodified, is_deleted FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY customer_id
+    ORDER BY lastmodified DESC NULLS LAST, email DESC NULLS LAST, first_name DESC NULLS LAST,
+             last_name DESC NULLS LAST, address DESC NULLS LAST, phone_number DESC NULLS LAST,
+             is_deleted DESC NULLS LAST) AS rn
+  FROM shop_customers WHERE customer_id IS NOT NULL
+) WHERE rn = 1 AND NOT coalesce(is_deleted, false)
+"""
