@@ -142,7 +142,9 @@ def version_history(deltas: DataFrame, key: str, source_columns: Sequence[str],
     """
     images = deltas.where(F.col("lastmodified").isNotNull()).repartition(key)
     distinct_images = images.groupBy(*source_columns).agg(F.min("batch_id").alias("batch_id"))
-    w = Window.partitionBy(key).orderBy("lastmodified", "batch_id")
+    # Images tied on (lastmodified, batch_id) are ordered by their values, so reruns agree.
+    tie_break = [c for c in source_columns if c not in (key, "lastmodified")]
+    w = Window.partitionBy(key).orderBy("lastmodified", "batch_id", *tie_break)
     return distinct_images.select(
         key,
         F.row_number().over(w).cast("int").alias("version"),
