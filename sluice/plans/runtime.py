@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,14 +66,16 @@ def join_checked(
 ) -> DataFrame:
     """Join ``big`` to ``small``, broadcasting ``small`` only when its size is proven.
 
-    ``small`` is materialized once and counted; within ``max_rows`` it is
-    broadcast, so ``big`` is never shuffled and a hot key costs nothing.
-    Beyond that the join is left to a shuffle join, where adaptive execution
-    splits skewed partitions.
+    ``small`` is computed once into the cache and counted; within
+    ``max_rows`` it is broadcast from there, so ``big`` is never shuffled
+    and a hot key costs nothing. Beyond that the cache is dropped and the
+    join is left to a shuffle join, where adaptive execution splits skewed
+    partitions. (A lost cached block is recomputed from its lineage.)
     """
-    small = materialize(small)
+    small = small.persist(StorageLevel.MEMORY_AND_DISK)
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
+    small.unpersist()
     return big.join(small, on, how)
 
 
