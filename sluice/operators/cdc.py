@@ -92,11 +92,12 @@ def current_snapshot(deltas: DataFrame, key: str, columns: Sequence[str]) -> Dat
 def batch_summary(deltas: DataFrame, key: str = "order_id") -> DataFrame:
     """Per batch: images, distinct keys, first-seen keys, soft deletes, lastmodified range.
 
-    Images are first folded per (batch, key); the first batch of each key is
-    a window over that much smaller frame, whose groups are bounded by the
-    number of batches.
+    Rows are hash-partitioned by key once; the fold per (batch, key) and the
+    window finding each key's first batch (groups bounded by the number of
+    batches) both reuse that partitioning. Only the per-batch totals shuffle
+    again, and they are one row per batch and key partition.
     """
-    per_key = deltas.groupBy("batch_id", key).agg(
+    per_key = deltas.repartition(key).groupBy("batch_id", key).agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(F.col("is_deleted")).alias("_del"),
         F.min("lastmodified").alias("_min"),
