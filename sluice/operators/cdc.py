@@ -233,3 +233,36 @@ def unseen_images(candidates: DataFrame, landed: DataFrame, columns: Sequence[st
         history = history.where(F.col(ts_col) > F.timestamp_micros(F.lit(since)))
     cond = [candidates[c].eqNullSafe(history[c]) for c in columns]
     return candidates.join(history, cond, "left_anti")
+
+
+def extraction_lag(marks: DataFrame, sources: dict[str, DataFrame], ts_col: str = "lastmodified") -> DataFrame:
+    """Per source table: committed mark, newest source change, rows waiting and lag.
+
+    The current marks are one scalar per table (the mark table has a row per
+    committed run), read once; each source is then scanned once for its
+    ``max`` and a count of rows newer than its mark. Tables with no committed
+    mark count every row as waiting.
+    """
+    cur = current_marks(marks).where(F.col("table_name").isin(list(sources)))
+    known = {r.table_name: r.mark for r in cur.select("table_name", F.unix_micros("high_water").alias("mark")).collect()}
+    parts = []
+    for name, src in sources.items():
+        mark = known.get(name)
+        waiting = F.lit(True) if mark is None else F.col(ts_col) > F.timestamp_micros(F.lit(mark))
+        parts.append(
+            src.agg(F.max(ts_col).alias("newest_change"), F.count_if(waiting).alias("waiting_rows")).select(
+                F.lit(name).alias("table_name"), "*"
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    marks_now = cur.select("table_name", F.col("high_water").alias("mark"), F.col("batch_id"))
+    return out.join(F.broadcast(marks_now), "table_name", "left").select(
+        "table_name",
+        F.col("mark").alias("committed_mark"),
+        F.col("batch_id").alias("committed_batch"),
+        "newest_change",
+        "waiting_rows",
+        (F.unix_seconds("newest_change") - F.unix_seconds("mark")).alias("lag_seconds"),
+    )
