@@ -77,3 +77,19 @@ def test_hash_splits_are_disjoint_and_complete(spark, scratch):
     assert sorted(r.k for r in parts.collect()) == list(range(-50, 50))
     where = read_jdbc_hashed(spark, url, "H", '"h"', 4, DERBY, where='"k" > 10')
     assert where.count() == 39
+
+
+def test_json_filter_and_text_lines(spark, scratch):
+    from sluice.plans.copy_jobs import filter_json, upper_text_lines
+
+    # Films and lines made up for the test.
+    with open(f"{scratch}/films.json", "w") as fh:
+        fh.write('{"movies": [{"title": "A", "year": 1999, "genre": "x"}, {"title": "B", "year": 2005, "genre": "y"},'
+                 '{"title": "C", "year": 2010, "genre": "x"}, {"title": "D", "year": 1980, "genre": "z"}]}')
+    kept = filter_json(spark, f"{scratch}/films.json", "movies", "year >= 2000", f"{scratch}/out")
+    assert sorted(r.title for r in kept.collect()) == ["B", "C"]
+    assert spark.read.json(f"{scratch}/out").count() == 2
+    with open(f"{scratch}/lines.txt", "w") as fh:
+        fh.write("  hello world \n\tstraße\n")
+    out = upper_text_lines(spark, f"{scratch}/lines.txt", f"{scratch}/upper")
+    assert sorted(r.value for r in out.collect()) == ["HELLO WORLD", "STRASSE"]

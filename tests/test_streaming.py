@@ -75,3 +75,21 @@ def test_snapshot_stream_equals_batch_rebuild(spark, sf, scratch):
     got = {r.order_id for r in read_snapshot(spark, f"{scratch}/snap").collect()}
     want = {r.order_id for r in current_snapshot(deltas, "order_id", ORDER_COLUMNS).collect()}
     assert got == want
+
+
+def test_new_files_are_processed_once(spark, scratch):
+    from sluice.streaming.files import ingest_new_files
+
+    src, dst, chk = f"{scratch}/in", f"{scratch}/out", f"{scratch}/chk"
+    import os
+
+    os.makedirs(src)
+    with open(f"{src}/a.csv", "w") as fh:
+        fh.write("id,v\n1,x\n2,y\n")
+    upper = lambda df: df.withColumn("v", F.upper("v"))
+    ingest_new_files(spark, src, "id int, v string", dst, chk, upper)
+    with open(f"{src}/b.csv", "w") as fh:
+        fh.write("id,v\n3,z\n")
+    ingest_new_files(spark, src, "id int, v string", dst, chk, upper)
+    ingest_new_files(spark, src, "id int, v string", dst, chk, upper)
+    assert sorted(tuple(r) for r in spark.read.parquet(dst).collect()) == [(1, "X"), (2, "Y"), (3, "Z")]
