@@ -122,3 +122,45 @@ def test_change_batch_has_one_row_per_order(spark, sf):
     out = shop_jobs.apply_change_batch(spark, sf)
     assert out.count() == read_table(spark, sf, "shop_orders").count()
     assert out.groupBy("order_id").count().where("count > 1").count() == 0
+
+
+def test_previous_in_group_across_partitions(spark):
+    from sluice.operators.mutate import previous_in_group
+
+    rng = random.Random(5)
+    rows = [("hot", i, rng.randint(0, 3)) for i in range(3000)]  # one group with most rows
+    rows += [(f"k{j}", i, rng.randint(0, 3)) for j in range(20) for i in range(5)]
+    df = spark.createDataFrame(rows, "g string, s bigint, v int")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = previous_in_group(df, ["g"], "s", "v").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    got = {(r.g, r.s): r._prev for r in out}
+    want = {}
+    for g in {r[0] for r in rows}:
+        seq = sorted((r for r in rows if r[0] == g), key=lambda r: r[1])
+        for prev, cur in zip([None, *seq], seq):
+            want[(g, cur[1])] = prev[2] if prev else None
+    assert got == want
+
+
+def test_change_batch_matches_sequential_model_on_tables(spark, data_root):
+    import os
+
+    sf01 = os.path.join(data_root, "sf0.01")
+    orders = {r.order_id: r.asDict() for r in read_table(spark, sf01, "shop_orders").collect()}
+    for u in sorted(read_table(spark, sf01, "order_updates").collect(), key=lambda u: u.update_id):
+        row = orders.get(u.order_id)
+        if row is None:
+            continue
+        changed = False
+        for c in u.set_columns:
+            if row[c] != getattr(u, c):
+                changed = True
+            row[c] = getattr(u, c)
+        if changed:
+            row["lastmodified"] = u.issued_at
+    want = sorted(tuple(r.values()) for r in orders.values())
+    got = sorted(tuple(r) for r in shop_jobs.apply_change_batch(spark, sf01).collect())
+    assert got == want
