@@ -92,12 +92,12 @@ def current_snapshot(deltas: DataFrame, key: str, columns: Sequence[str]) -> Dat
 def batch_summary(deltas: DataFrame, key: str = "order_id") -> DataFrame:
     """Per batch: images, distinct keys, first-seen keys, soft deletes, lastmodified range.
 
-    Rows are hash-partitioned by key once; the fold per (batch, key) and the
-    window finding each key's first batch (groups bounded by the number of
-    batches) both reuse that partitioning. Only the per-batch totals shuffle
-    again, and they are one row per batch and key partition.
+    Images are first folded per (batch, key) with a map-side step, so even
+    masses of repeated rows shrink before any shuffle; the first batch of
+    each key is then a window over that much smaller frame, whose groups are
+    bounded by the number of batches.
     """
-    per_key = deltas.repartition(key).groupBy("batch_id", key).agg(
+    per_key = deltas.groupBy("batch_id", key).agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(F.col("is_deleted")).alias("_del"),
         F.min("lastmodified").alias("_min"),
@@ -138,10 +138,11 @@ def version_history(deltas: DataFrame, key: str, source_columns: Sequence[str],
     """Validity intervals per key from landed images.
 
     Repeated images (equal in every source column) count once, at their
-    lowest batch. Data is hash-partitioned by key once: the dedup aggregate
-    and the window both reuse that partitioning, so there is one shuffle.
+    lowest batch. The dedup is a grouped aggregate with a map-side step, so
+    repeated rows collapse before the shuffle; the window then sees one row
+    per version (groups bounded by the number of batches).
     """
-    images = deltas.where(F.col("lastmodified").isNotNull()).repartition(key)
+    images = deltas.where(F.col("lastmodified").isNotNull())
     distinct_images = images.groupBy(*source_columns).agg(F.min("batch_id").alias("batch_id"))
     # Images tied on (lastmodified, batch_id) are ordered by their values, so reruns agree.
     tie_break = [c for c in source_columns if c not in (key, "lastmodified")]
@@ -171,8 +172,10 @@ def reconcile(deltas: DataFrame, source: DataFrame, key: str, columns: Sequence[
     """
     rest = [c for c in columns if c != key]
     w = Window.partitionBy(key).orderBy(F.col("lastmodified").desc_nulls_last(), F.col("batch_id").desc())
+    # Exact copies collapse map-side first, so the window sees at most one row per image.
+    images = deltas.select(*columns, "batch_id").dropDuplicates()
     tied = (
-        deltas.withColumn("_r", F.rank().over(w))
+        images.withColumn("_r", F.rank().over(w))
         .where("_r = 1")
         .select(key, *[F.col(c).alias(f"d_{c}") for c in rest], F.lit(True).alias("_in_d"))
         .dropDuplicates()
