@@ -1,12 +1,12 @@
 """Keep the current orders snapshot up to date as change batches land.
 
 Landed batches arrive as Parquet files under ``batch_id=<n>`` folders. Each
-micro-batch folds its images into the previous snapshot version with the
-same rule as the batch rebuild (newest by ``(lastmodified, batch_id)``),
-writes version ``v=<micro-batch id>`` and publishes it. The stored version
-keeps soft-deleted winners as tombstones, so a late image can never bring
-back or overwrite a newer one; readers filter them out. A re-landed batch
-changes nothing, because equal images fold to the same winner.
+micro-batch merges its images into a ``KeyedTable`` with the same rule as
+the batch rebuild (newest by ``(lastmodified, batch_id)``), so it costs work
+in proportion to the batch. The stored rows keep soft-deleted winners as
+tombstones, so a late image can never bring back or overwrite a newer one;
+readers filter them out. A re-landed batch changes nothing, because equal
+images fold to the same winner.
 """
 
 from __future__ import annotations
@@ -14,9 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators.cdc import newest_image, not_deleted
-from sluice.plans.runtime import read_marker, write_marker
-from sluice.streaming.partner_stream import previous_version
+from sluice.operators.cdc import not_deleted
+from sluice.streaming.keyed import KeyedTable
 
 DELTA_SCHEMA = (
     "order_id string, customer_id string, product_id string, order_date timestamp_ntz, "
@@ -38,28 +37,27 @@ DELTA_COLUMNS = [
 ORDER_COLUMNS = DELTA_COLUMNS[:-1]
 
 
+def snapshot_table(spark: SparkSession, snapshot_dir: str, compact_every: int = 8, key: str = "order_id") -> KeyedTable:
+    return KeyedTable(spark, snapshot_dir, key, ["lastmodified", "batch_id"], DELTA_SCHEMA, DELTA_COLUMNS, compact_every)
+
+
 def maintain_snapshot(
     spark: SparkSession,
     deltas_dir: str,
     snapshot_dir: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    key: str = "order_id",
+    compact_every: int = 8,
 ) -> None:
     """Apply every landed batch not yet applied (``availableNow``), then stop."""
     reader = spark.readStream.schema(DELTA_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(deltas_dir)
+    table = snapshot_table(spark, snapshot_dir, compact_every)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        images = batch.select(*DELTA_COLUMNS)
-        prev = previous_version(spark, snapshot_dir, batch_id)
-        if prev is not None:
-            images = spark.read.schema(DELTA_SCHEMA).parquet(f"{snapshot_dir}/v={prev}").unionByName(images)
-        state = newest_image(images, key, ORDER_COLUMNS)
-        state.select(*DELTA_COLUMNS).write.mode("overwrite").parquet(f"{snapshot_dir}/v={batch_id}")
-        write_marker(spark, f"{snapshot_dir}/_CURRENT", str(batch_id))
+        table.apply(batch, batch_id)
 
     q = (
         stream.writeStream.foreachBatch(per_batch)
@@ -73,9 +71,5 @@ def maintain_snapshot(
 
 
 def read_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The current orders: the published version without tombstones or ``batch_id``."""
-    current = read_marker(spark, f"{snapshot_dir}/_CURRENT")
-    if current is None:
-        return spark.createDataFrame([], DELTA_SCHEMA).select(*ORDER_COLUMNS)
-    state = spark.read.schema(DELTA_SCHEMA).parquet(f"{snapshot_dir}/v={current}")
-    return not_deleted(state).select(*ORDER_COLUMNS)
+    """The current orders: newest image per order without tombstones or ``batch_id``."""
+    return not_deleted(snapshot_table(spark, snapshot_dir).read()).select(*ORDER_COLUMNS)

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.partner import PARSED_COLUMNS, classify_lines, first_deliveries
-from sluice.plans.runtime import list_dirs, path_exists, read_marker, write_marker
+from sluice.plans.runtime import list_dirs, path_exists
+from sluice.streaming.keyed import KeyedTable
 from sluice.functions.text import norm_lower
 
 LANDING_SCHEMA = "file_name string, arrived_at timestamp, line_no int, line string"
@@ -102,19 +103,31 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     ).drop("epoch")
 
 
-def _current_version(spark: SparkSession, table_dir: str) -> str | None:
-    return read_marker(spark, f"{table_dir}/_CURRENT")
+UPSERT_SCHEMA_COLUMNS = [
+    "order_id",
+    "customer_id",
+    "product_id",
+    "order_date",
+    "order_status",
+    "quantity",
+    "price",
+    "file_name",
+    "line_no",
+    "arrived_at",
+]
 
 
-def previous_version(spark: SparkSession, table_dir: str, batch_id: int, prefix: str = "v=") -> int | None:
-    """Newest complete version written by an earlier micro-batch (a replay skips its own)."""
-    done = []
-    for d in list_dirs(spark, table_dir):
-        if d.startswith(prefix):
-            n = int(d[len(prefix):])
-            if n < batch_id and path_exists(spark, f"{table_dir}/{d}/_SUCCESS"):
-                done.append(n)
-    return max(done) if done else None
+def partner_orders_table(spark: SparkSession, table_dir: str, compact_every: int = 8) -> KeyedTable:
+    """The upserted orders: newest by (arrival, file name, line number) per order id."""
+    return KeyedTable(
+        spark,
+        f"{table_dir}/orders",
+        "order_id",
+        ["arrived_at", "file_name", "line_no"],
+        UPSERT_SCHEMA,
+        UPSERT_SCHEMA_COLUMNS,
+        compact_every,
+    )
 
 
 def upsert_partner_orders(
@@ -123,16 +136,16 @@ def upsert_partner_orders(
     table_dir: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    compact_every: int = 8,
 ) -> None:
     """Merge parsed order lines into a table keyed by order id; newest file wins.
 
-    Each micro-batch writes a new table version ``v=<batch id>`` from the
-    previous complete version and the batch's rows (a grouped ``max`` over
-    ``(arrived_at, file_name, line_no)``), then publishes it by rewriting the
-    ``_CURRENT`` marker. Quarantined lines and processed names are kept as in
-    ``ingest_partner_files``.
+    Each micro-batch merges only its own rows (see ``KeyedTable``), so its
+    cost follows the batch, not the table. Quarantined lines and processed
+    names are kept as in ``ingest_partner_files``.
     """
     processed_dir = f"{table_dir}/processed"
+    table = partner_orders_table(spark, table_dir, compact_every)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = new_deliveries(spark, batch, processed_dir, batch_id).persist()
@@ -140,44 +153,18 @@ def upsert_partner_orders(
         classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line").write.mode(
             "overwrite"
         ).parquet(f"{table_dir}/quarantine/epoch={batch_id}")
-        rows = classified.where(F.col("reason").isNull()).select(*PARSED_COLUMNS, "arrived_at")
-        prev = previous_version(spark, table_dir, batch_id)
-        if prev is not None:
-            rows = spark.read.schema(UPSERT_SCHEMA).parquet(f"{table_dir}/v={prev}").unionByName(rows)
-        rest = [c for c in UPSERT_SCHEMA_COLUMNS if c not in ("order_id", "arrived_at", "file_name", "line_no")]
-        merged = rows.groupBy("order_id").agg(
-            F.max(F.struct("arrived_at", "file_name", "line_no", *rest)).alias("_w")
-        ).select("order_id", *[F.col(f"_w.{c}").alias(c) for c in UPSERT_SCHEMA_COLUMNS if c != "order_id"])
-        merged.select(*UPSERT_SCHEMA_COLUMNS).write.mode("overwrite").parquet(f"{table_dir}/v={batch_id}")
+        table.apply(classified.where(F.col("reason").isNull()).select(*UPSERT_SCHEMA_COLUMNS), batch_id)
         fresh.select("file_name", "arrived_at").distinct().write.mode("overwrite").parquet(
             f"{processed_dir}/epoch={batch_id}"
         )
-        write_marker(spark, f"{table_dir}/_CURRENT", str(batch_id))
         fresh.unpersist()
 
     _run(landing_stream(spark, landing_dir, max_files_per_trigger).writeStream, checkpoint, per_batch)
 
 
-UPSERT_SCHEMA_COLUMNS = [
-    "order_id",
-    "customer_id",
-    "product_id",
-    "order_date",
-    "order_status",
-    "quantity",
-    "price",
-    "file_name",
-    "line_no",
-    "arrived_at",
-]
-
-
 def read_upserted(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current merged orders table."""
-    current = _current_version(spark, table_dir)
-    if current is None:
-        return spark.createDataFrame([], UPSERT_SCHEMA).drop("arrived_at")
-    return spark.read.schema(UPSERT_SCHEMA).parquet(f"{table_dir}/v={current}").drop("arrived_at")
+    return partner_orders_table(spark, table_dir).read().drop("arrived_at")
 
 
 def status_count_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
