@@ -33,6 +33,8 @@ from sluice.operators.shop import (
     column_profile,
     customer_spend,
     daily_revenue,
+    email_case_collisions,
+    orders_without_product,
     revenue_by_category as revenue_by_category_op,
     status_counts,
     stock_value,
@@ -166,6 +168,16 @@ CUSTOMER_LIMITS = {"customer_id": 255, "first_name": 255, "last_name": 255, "ema
 PRODUCT_LIMITS = {"product_id": 255, "product_name": 255, "category": 255}
 
 
+def customer_email_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offered customer emails that collide when case and outer spaces are ignored."""
+    return email_case_collisions(read_table(spark, data_dir, "shop_customers"))
+
+
+def orders_unknown_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders naming a product id missing from the products table."""
+    return orders_without_product(_orders(spark, data_dir), read_table(spark, data_dir, "shop_products"))
+
+
 def check_type_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text values longer than their column's declared length, in both tables."""
     customers = length_violations(read_table(spark, data_dir, "shop_customers"), "shop_customers", "customer_id", CUSTOMER_LIMITS)
@@ -414,3 +426,15 @@ SELECT customer_id, first_name, last_name, email, address, phone_number, lastmod
   FROM shop_customers WHERE customer_id IS NOT NULL
 ) WHERE rn = 1 AND NOT coalesce(is_deleted, false)
 """
+
+EMAIL_CASE_COLLISIONS_SQL = """
+SELECT lower(trim(email, ' \t\n\r')) AS email_key, count(*) AS offers, count(DISTINCT email) AS spellings,
+       count(DISTINCT customer_id) AS customers
+FROM shop_customers WHERE email IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT email) > 1 OR count(DISTINCT customer_id) > 1
+"""
+
+ORDERS_UNKNOWN_PRODUCTS_SQL = """
+SELECT order_id, product_id FROM shop_orders o
+WHERE product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM shop_products p WHERE p.product_id = o.product_id)
+"""
