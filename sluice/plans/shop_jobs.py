@@ -25,6 +25,7 @@ from sluice.operators.mutate import (
     with_defaults,
 )
 from sluice.operators.mutate import apply_change_batch as apply_change_batch_op
+from sluice.operators.mutate import patch_audit
 from sluice.operators.mutate import update_where as update_where_op
 from sluice.operators.ordering import preview, top_k
 from sluice.operators.quality import key_violations, length_violations, null_violations
@@ -248,6 +249,12 @@ def apply_change_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fresh(spark, "apply_change_batch", updated)
 
 
+def order_updates_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome of every order update against the orders table: unknown order, nothing
+    assigned, nothing changed, or changed."""
+    return patch_audit(_orders(spark, data_dir), read_table(spark, data_dir, "order_updates"), "order_id", PATCHABLE)
+
+
 def customer_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest offer per customer id replaces older ones; deleted customers dropped."""
     merged = upsert_latest(
@@ -438,3 +445,36 @@ ORDERS_UNKNOWN_PRODUCTS_SQL = """
 SELECT order_id, product_id FROM shop_orders o
 WHERE product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM shop_products p WHERE p.product_id = o.product_id)
 """
+
+ORDER_UPDATE_OUTCOMES_SQL = """
+WITH cols(col) AS (VALUES ('order_status'), ('quantity'), ('price'), ('is_deleted')),
+cells AS (
+  SELECT u.update_id, u.order_id, t.col,
+         CASE t.col WHEN 'order_status' THEN u.order_status WHEN 'quantity' THEN CAST(u.quantity AS VARCHAR)
+                    WHEN 'price' THEN CAST(u.price AS VARCHAR) ELSE CAST(u.is_deleted AS VARCHAR) END AS v
+  FROM order_updates u, unnest(u.set_columns) t(col)
+  WHERE t.col IN (SELECT col FROM cols) AND u.order_id IN (SELECT order_id FROM shop_orders)
+),
+firsts AS (
+  SELECT -9223372036854775808 AS update_id, o.order_id, c.col,
+         CASE c.col WHEN 'order_status' THEN o.order_status WHEN 'quantity' THEN CAST(o.quantity AS VARCHAR)
+                    WHEN 'price' THEN CAST(o.price AS VARCHAR) ELSE CAST(o.is_deleted AS VARCHAR) END AS v
+  FROM shop_orders o, cols c
+  WHERE o.order_id IN (SELECT order_id FROM order_updates)
+),
+seq AS (
+  SELECT update_id, v, lag(v) OVER (PARTITION BY order_id, col ORDER BY update_id) AS prev
+  FROM (SELECT * FROM cells UNION ALL SELECT * FROM firsts)
+),
+ch AS (
+  SELECT update_id, bool_or(v IS DISTINCT FROM prev) AS any_changed
+  FROM seq WHERE update_id > -9223372036854775808 GROUP BY update_id
+)
+SELECT u.update_id, u.order_id,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = u.order_id) THEN 'unknown_key'
+            WHEN len(list_filter(u.set_columns, lambda c: c IN ('order_status', 'quantity', 'price', 'is_deleted'))) = 0
+              THEN 'empty'
+            WHEN coalesce(ch.any_changed, false) THEN 'changed'
+            ELSE 'no_change' END AS outcome
+FROM order_updates u LEFT JOIN ch USING (update_id)
+"""
