@@ -92,3 +92,21 @@ def test_rebuild_matches_python_model(spark, sf):
     want = {o for o, (_, r) in best.items() if not r.is_deleted}
     got = {r.order_id for r in cdc_jobs.cdc_rebuild_snapshot(spark, sf).collect()}
     assert got == want
+
+
+def test_advance_marks_never_moves_back(spark):
+    from sluice.operators.cdc import advance_marks, modified_since
+
+    t = dt.datetime(2024, 1, 1)
+    marks = spark.createDataFrame(
+        [("a", t, 1, t), ("a", t + dt.timedelta(1), 2, t), ("c", t, 5, t)],
+        "table_name string, high_water timestamp, batch_id bigint, committed_at timestamp",
+    )
+    changes = spark.createDataFrame(
+        [("a", t + dt.timedelta(3)), ("b", t), ("c", t - dt.timedelta(1))], "table_name string, lastmodified timestamp"
+    )
+    got = {r.table_name: (r.high_water, r.batch_id) for r in advance_marks(marks, changes).collect()}
+    assert got == {"a": (t + dt.timedelta(3), 3), "b": (t, 1), "c": (t, 6)}
+    src = _src(spark, [("x", 1, t, False), ("y", 1, t + dt.timedelta(1), False), ("z", 1, None, False)])
+    assert [r.id for r in modified_since(src, t).collect()] == ["y"]
+    assert modified_since(src, None).count() == 3

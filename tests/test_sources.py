@@ -93,3 +93,16 @@ def test_json_filter_and_text_lines(spark, scratch):
         fh.write("  hello world \n\tstraße\n")
     out = upper_text_lines(spark, f"{scratch}/lines.txt", f"{scratch}/upper")
     assert sorted(r.value for r in out.collect()) == ["HELLO WORLD", "STRASSE"]
+
+
+def test_timestamp_filter_reaches_the_database(spark, scratch):
+    import datetime as dt
+
+    url = derby_url(scratch)
+    t = dt.datetime(2024, 1, 1)
+    df = spark.createDataFrame([(1, t), (2, t + dt.timedelta(days=1))], "id int, lastmodified timestamp")
+    write_jdbc(df, url, "E", properties=DERBY)
+    newer = read_jdbc(spark, url, "E", DERBY).where(F.col("lastmodified") > F.lit(t))
+    plan = newer._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [*IsNotNull(lastmodified), *GreaterThan(lastmodified" in plan
+    assert [r.id for r in newer.collect()] == [2]
