@@ -64,3 +64,18 @@ def test_case_normalization(spark):
     assert row.id == "P1" and row.name == "  STRASSE   DELUXE\tLAMP " and row.cat is None and row.n == 3
     assert row.name_title == "Straße Deluxe Lamp"
     assert spark.range(1).select(title_words.__call__(__import__("pyspark.sql.functions", fromlist=["lit"]).lit("a  b"))).first()[0] == "A B"
+
+
+def test_case_normalization_matches_python_on_products(spark, sf):
+    import re
+
+    from sluice.plans import shop_jobs
+    from sluice.sources.files import read_table
+
+    src = {r.product_id: r for r in read_table(spark, sf, "shop_products").collect()}
+    for r in shop_jobs.normalize_case(spark, sf).collect():
+        orig = next(v for k, v in src.items() if k.upper() == r.product_id)
+        assert r.product_name == orig.product_name.upper()
+        assert r.category == (orig.category.upper() if orig.category is not None else None)
+        words = re.sub(r"\s+", " ", orig.product_name).strip().split(" ")
+        assert r.name_title == " ".join(w.capitalize() for w in words)
