@@ -12,7 +12,6 @@ images fold to the same winner.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sluice.operators.cdc import not_deleted
 from sluice.streaming.keyed import KeyedTable
