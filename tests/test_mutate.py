@@ -164,3 +164,26 @@ def test_change_batch_matches_sequential_model_on_tables(spark, data_root):
     want = sorted(tuple(r.values()) for r in orders.values())
     got = sorted(tuple(r) for r in shop_jobs.apply_change_batch(spark, sf01).collect())
     assert got == want
+
+
+def test_customer_load_matches_sequential_model_on_tables(spark, data_root):
+    import os
+
+    sf01 = os.path.join(data_root, "sf0.01")
+    rows = [r.asDict() for r in read_table(spark, sf01, "shop_customers").collect()]
+    order = ["lastmodified", "customer_id", "email", "first_name", "last_name", "address", "phone_number", "is_deleted"]
+
+    def key(r):
+        return tuple((r[c] is not None, r[c] if r[c] is not None else 0) for c in order)
+
+    accepted, ids, emails = [], set(), set()
+    for r in sorted(rows, key=key):
+        if any(r[c] is None for c in ("customer_id", "first_name", "last_name", "email")):
+            continue
+        if r["customer_id"] in ids or r["email"] in emails:
+            continue
+        accepted.append(tuple(r.values()))
+        ids.add(r["customer_id"])
+        emails.add(r["email"])
+    got, _ = shop_jobs.load_customers(spark, sf01)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(accepted)

@@ -79,3 +79,52 @@ def test_case_normalization_matches_python_on_products(spark, sf):
         assert r.category == (orig.category.upper() if orig.category is not None else None)
         words = re.sub(r"\s+", " ", orig.product_name).strip().split(" ")
         assert r.name_title == " ".join(w.capitalize() for w in words)
+
+
+def _py_price(p):
+    v = p.get("price") if isinstance(p, dict) else None
+    if isinstance(v, bool) or v is None:
+        return None
+    if isinstance(v, (int, float)):
+        return float(v)
+    try:
+        return float(str(v).strip())
+    except ValueError:
+        return None
+
+
+def test_price_lookup_matches_python_json(spark, sf):
+    import json
+
+    from sluice.plans import catalog_jobs
+    from sluice.sources.files import read_table
+
+    want = {}
+    for r in read_table(spark, sf, "catalog_docs").collect():
+        try:
+            doc = json.loads(r.body)
+        except ValueError:
+            continue
+        products = doc.get("products") if isinstance(doc, dict) else None
+        if not isinstance(products, list):
+            continue
+        names = [p.get("name") for p in products]
+        if len(set(names)) < len(names):
+            want[r.doc_id] = (None, True)
+        else:
+            want[r.doc_id] = ({p["name"]: _py_price(p) for p in products if p.get("name") is not None}, False)
+    got = {r.doc_id: (r.price_by_name, r.conflict) for r in catalog_jobs.records_to_map(spark, sf).collect()}
+    assert got == want
+
+
+def test_collections_match_python_on_reviews(spark, sf):
+    from sluice.plans import staff_jobs
+    from sluice.sources.files import read_table
+
+    src = {r.review_id: r for r in read_table(spark, sf, "staff_reviews").collect()}
+    for r in staff_jobs.transform_collections(spark, sf).collect():
+        s = src[r.review_id]
+        marks = s.marks
+        assert r.marks_plus == (None if marks is None else {k: (v + 5 if v is not None else None) for k, v in marks.items()})
+        assert r.delivery_score == (marks["delivery"] if marks is not None and "delivery" in marks else 0)
+        assert r.even_ratings == (None if s.ratings is None else [x for x in s.ratings if x is not None and x % 2 == 0])
