@@ -88,6 +88,7 @@ def delete_path(spark: SparkSession, path: str) -> None:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its filesystem."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -120,6 +121,7 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The first line of a marker file, or None when it does not exist."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path(path)

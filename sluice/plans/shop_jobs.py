@@ -115,14 +115,17 @@ def group_collect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with upper-cased text columns and a title-cased product name."""
     return normalize_case_op(read_table(spark, data_dir, "shop_products"), title_source="product_name")
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, units and orders per normalized product category."""
     return revenue_by_category_op(_orders(spark, data_dir), read_table(spark, data_dir, "shop_products"))
 
 
 def customer_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: live orders, exact spend and first and last order date."""
     return customer_spend(_orders(spark, data_dir))
 
 
@@ -135,18 +138,22 @@ def top_customers_by_spend(spark: SparkSession, data_dir: str, k: int = 10) -> D
 
 
 def daily_order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, units and revenue per order day, cancelled and deleted orders left out."""
     return daily_revenue(_orders(spark, data_dir))
 
 
 def order_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and soft-deleted rows per normalized order status."""
     return status_counts(_orders(spark, data_dir))
 
 
 def product_stock_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock units, value at list price and out-of-stock count per category."""
     return stock_value(read_table(spark, data_dir, "shop_products"))
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order column: exact null counts and an approximate distinct count."""
     return column_profile(_orders(spark, data_dir))
 
 
@@ -203,6 +210,7 @@ def insert_rows_with_report(spark: SparkSession, data_dir: str):
 
 
 def insert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders table after inserting the June orders and the last landed batch as two statements."""
     table, _ = insert_rows_with_report(spark, data_dir)
     return table
 
@@ -218,6 +226,7 @@ def load_customers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 
 def insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offered customers accepted by an INSERT IGNORE load with unique id and email."""
     accepted, _ = load_customers(spark, data_dir)
     return accepted
 

@@ -37,6 +37,7 @@ ORDER_COLUMNS = DELTA_COLUMNS[:-1]
 
 
 def snapshot_table(spark: SparkSession, snapshot_dir: str, compact_every: int = 8, key: str = "order_id") -> KeyedTable:
+    """The merged-on-read table behind the orders snapshot (tombstones kept)."""
     return KeyedTable(spark, snapshot_dir, key, ["lastmodified", "batch_id"], DELTA_SCHEMA, DELTA_COLUMNS, compact_every)
 
 

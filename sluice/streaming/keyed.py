@@ -28,6 +28,8 @@ def newest_per_key(rows: DataFrame, key: str, order_by: Sequence[str], columns:
 
 
 class KeyedTable:
+    """A keyed table merged on read from per-batch logs and periodic bases (see the module notes)."""
+
     def __init__(
         self,
         spark: SparkSession,

@@ -32,6 +32,7 @@ UPSERT_SCHEMA = (
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of landed line records from ``landing_dir``."""
     reader = spark.readStream.schema(LANDING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -98,6 +99,7 @@ def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All quarantined lines so far, with their reason."""
     return spark.read.schema("file_name string, line_no int, reason string, line string, epoch bigint").parquet(
         f"{out_dir}/quarantine"
     ).drop("epoch")
@@ -193,6 +195,7 @@ def status_count_stream(spark: SparkSession, landing_dir: str, out_dir: str, che
 
 
 def read_status_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest complete status-count table."""
     epochs = [int(d.split("=", 1)[1]) for d in list_dirs(spark, out_dir) if d.startswith("epoch=")]
     if not epochs:
         return spark.createDataFrame([], "status string, lines bigint")

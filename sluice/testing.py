@@ -23,6 +23,7 @@ def register_tables(con, data_dir: str) -> None:
 
 
 def norm(v):
+    """A comparable form of one value."""
     if v is None:
         return None
     if isinstance(v, float):
@@ -49,14 +50,17 @@ def _key(row):
 
 
 def normalized_rows(rows) -> list[tuple]:
+    """Rows with normalized values, sorted."""
     return sorted((tuple(norm(x) for x in r) for r in rows), key=_key)
 
 
 def spark_rows(df: DataFrame) -> list[tuple]:
+    """Normalized rows of a Spark result."""
     return normalized_rows(df.collect())
 
 
 def duckdb_rows(con, sql: str) -> list[tuple]:
+    """Normalized rows of a DuckDB query."""
     return normalized_rows(con.execute(sql).fetchall())
 
 
