@@ -133,7 +133,8 @@ def test_previous_in_group_across_partitions(spark):
     df = spark.createDataFrame(rows, "g string, s bigint, v int")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        out = previous_in_group(df, ["g"], "s", "v").collect()
+        out = previous_in_group(df, ["g"], "s", "v", max_group_rows=100).collect()
+        plain = previous_in_group(df, ["g"], "s", "v").collect()
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     got = {(r.g, r.s): r._prev for r in out}
@@ -143,6 +144,7 @@ def test_previous_in_group_across_partitions(spark):
         for prev, cur in zip([None, *seq], seq):
             want[(g, cur[1])] = prev[2] if prev else None
     assert got == want
+    assert {(r.g, r.s): r._prev for r in plain} == want
 
 
 def test_change_batch_matches_sequential_model_on_tables(spark, data_root):
