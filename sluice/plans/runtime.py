@@ -63,22 +63,30 @@ def join_checked(
     on,
     how: str = "inner",
     max_rows: int = 2_000_000,
+    max_bytes: int = 128 * 1024 * 1024,
 ) -> DataFrame:
     """Join ``big`` to ``small``, broadcasting ``small`` only when its size is proven.
 
-    ``small`` is computed once into the cache and counted; within
-    ``max_rows`` it is broadcast from there, so ``big`` is never shuffled
-    and a hot key costs nothing. Beyond that the cache is dropped and the
-    join is left to a shuffle join, where adaptive execution splits skewed
-    partitions. (A lost cached block is recomputed from its lineage.)
+    ``small`` is computed once into the cache and counted; Spark then knows
+    its exact cached size. Within ``max_rows`` and ``max_bytes`` it is
+    broadcast from the cache, so ``big`` is never shuffled and a hot key
+    costs nothing. Beyond that the cache is dropped and the join is left to
+    a shuffle join, where adaptive execution splits skewed partitions. (A
+    lost cached block is recomputed from its lineage.)
     """
     small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    if small.count() <= max_rows:
+    rows = small.count()
+    if rows <= max_rows and cached_bytes(small) <= max_bytes:
         return big.join(F.broadcast(small), on, how)
     small.unpersist()
     return big.join(small, on, how)
 
 
+def cached_bytes(df: DataFrame) -> int:
+    """Size in bytes Spark records for a frame (exact once it is cached and computed)."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created (for example an empty landing folder)."""
     jvm = spark.sparkContext._jvm

@@ -56,3 +56,20 @@ def test_plans_stay_in_the_jvm_and_prune_columns(spark, sf):
     assert "ReadSchema: struct<product_id:string,quantity:int,price:decimal(10,2),is_deleted:boolean>" in plan
     filt = shop_jobs.filter_project(spark, sf)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(order_status), IsNotNull(quantity), EqualTo(order_status,Completed)" in filt
+
+
+def test_join_checked_falls_back_to_a_shuffle_join(spark):
+    from sluice.plans.runtime import join_checked
+
+    big = spark.range(1000).withColumn("k", F.col("id") % 10)
+    small = spark.range(10).withColumnRenamed("id", "k")
+    small_plan = join_checked(big, small, "k")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in small_plan
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for limits in ({"max_rows": 5}, {"max_bytes": 10}):
+            plan = join_checked(big, small, "k", **limits)
+            assert "BroadcastHashJoin" not in plan._jdf.queryExecution().executedPlan().toString()
+            assert plan.count() == 1000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
