@@ -10,12 +10,19 @@ from pyspark.sql import functions as F
 from sluice.plans.runtime import materialize
 
 
-def preview(df: DataFrame, n: int, order_by: Sequence[Column], position: str = "position") -> DataFrame:
-    """The first ``n`` rows in a stated order, numbered 1..n.
-
-    ``orderBy(...).limit(n)`` plans as a top-k (each partition keeps its
-    best n rows), so only n rows per partition reach the final step.
+def preview(
+    df: DataFrame, n: int = 5, order_by: Sequence[Column] | None = None, position: str = "position"
+) -> DataFrame:
+    """The first ``n`` rows, numbered 1..n.
+
+    With ``order_by`` the result is repeatable: ``orderBy(...).limit(n)``
+    plans as a top-k (each partition keeps its best n rows), so only n rows
+    per partition reach the final step. Without it any ``n`` rows are taken.
     """
+    if order_by is None:
+        top = df.limit(n).withColumn("_mid", F.monotonically_increasing_id())
+        w = Window.orderBy("_mid")
+        return top.withColumn(position, F.row_number().over(w)).select(position, *df.columns)
     top = df.orderBy(*order_by).limit(n)
     w = Window.orderBy(*order_by)
     return top.withColumn(position, F.row_number().over(w)).select(position, *df.columns)

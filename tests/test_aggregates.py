@@ -24,6 +24,8 @@ def test_preview_is_top_k(spark):
     out = preview(df, 4, [F.col("id").desc()])
     assert [tuple(r) for r in out.collect()] == [(1, 99, 0), (2, 98, 2), (3, 97, 1), (4, 96, 0)]
     assert "TakeOrderedAndProject" in out._jdf.queryExecution().executedPlan().toString()
+    anyn = preview(df, 3)
+    assert [r.position for r in anyn.collect()] == [1, 2, 3]
 
 
 def test_profile_is_exact_for_small_and_close_for_large(spark, sf):
