@@ -31,14 +31,41 @@ UPSERT_SCHEMA = (
 )
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of landed line records from ``landing_dir``."""
+def landing_stream(
+    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None, raw_files: bool = False
+) -> DataFrame:
+    """A stream of landed line records from ``landing_dir``.
+
+    By default the folder receives line records as Parquet. With
+    ``raw_files=True`` it receives the partner CSV files themselves: each
+    file becomes its lines (``file_name`` is the file's path, ``arrived_at``
+    its modification time), and a path already seen is not read again.
+    """
+    if raw_files:
+        reader = spark.readStream.format("text").option("wholetext", "true")
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        return lines_of_files(reader.load(landing_dir))
     reader = spark.readStream.schema(LANDING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(landing_dir)
 
 
+def lines_of_files(files: DataFrame) -> DataFrame:
+    """Line records of whole-text file rows (``value`` plus Spark's file ``_metadata``).
+
+    Lines split at line feeds, so a carriage return before one stays on its
+    line, as in the landing records; a final line feed ends the last line.
+    """
+    body = F.regexp_replace(F.col("value"), "\n\\z", "")
+    return files.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line"),
+    ).select("file_name", "arrived_at", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+
+
 def _processed_before(spark: SparkSession, processed_dir: str, batch_id: int) -> DataFrame:
     """File names processed by earlier micro-batches (a replay ignores its own output)."""
     if not path_exists(spark, processed_dir):
@@ -66,6 +93,7 @@ def ingest_partner_files(
     out_dir: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    raw_files: bool = False,
 ) -> None:
     """Process every landed file not yet processed (``availableNow``), then stop.
 
@@ -88,7 +116,7 @@ def ingest_partner_files(
         )
         fresh.unpersist()
 
-    _run(landing_stream(spark, landing_dir, max_files_per_trigger).writeStream, checkpoint, per_batch)
+    _run(landing_stream(spark, landing_dir, max_files_per_trigger, raw_files).writeStream, checkpoint, per_batch)
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:

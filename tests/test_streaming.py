@@ -107,3 +107,17 @@ def test_keyed_table_compaction_and_replay(spark, scratch):
     table.apply(spark.createDataFrame(batches[1], schema), 1)
     table.apply(spark.createDataFrame(batches[3], schema), 3)
     assert sorted(tuple(r) for r in table.read().collect()) == [("a", 3, "y"), ("b", 5, "w"), ("c", 1, "z")]
+
+
+def test_ingest_raw_partner_files(spark, scratch):
+    import os
+
+    src, out, chk = f"{scratch}/incoming", f"{scratch}/out", f"{scratch}/chk"
+    os.makedirs(f"{src}/2024/03/05")
+    # A partner file made up for the test, with a carriage return, a blank line and a bad line.
+    with open(f"{src}/2024/03/05/p-1.csv", "w", newline="") as fh:
+        fh.write(HEADER + "\nO1,C,P,2024-03-01 10:00:00,Shipped,1,2.00\r\n\nO2,C,P,bad,Shipped,1,2.00\n")
+    ingest_partner_files(spark, f"{src}/*/*/*", out, chk, raw_files=True)
+    got = [(r.file_name, r.line_no, r.order_id) for r in read_ingested(spark, out).collect()]
+    assert len(got) == 1 and got[0][1:] == (2, "O1") and got[0][0].endswith("2024/03/05/p-1.csv")
+    assert [(r.line_no, r.reason) for r in read_quarantine(spark, out).collect()] == [(4, "bad_date")]
