@@ -141,3 +141,22 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
     line = reader.readLine()
     reader.close()
     return line
+
+
+def tuned_conf(input_bytes: int, total_cores: int, partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
+    """Session settings for a job reading about ``input_bytes`` on ``total_cores`` cores.
+
+    Shuffle partitions target ``partition_bytes`` each (at least three per
+    core); adaptive execution then merges small ones and splits skewed join
+    partitions at runtime. Pass the result to ``SparkSession.builder.config``.
+    """
+    partitions = max(3 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(min(partitions, 200_000)),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.session.timeZone": "UTC",
+    }

@@ -75,3 +75,13 @@ def test_join_checked_falls_back_to_a_shuffle_join(spark):
             assert plan.count() == 1000
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_tuned_conf_scales_partitions():
+    from sluice.plans.runtime import tuned_conf
+
+    small = tuned_conf(10 * 2**20, 8)
+    huge = tuned_conf(100 * 2**40, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    assert huge["spark.sql.shuffle.partitions"] == "200000"  # capped; AQE merges what is small
+    assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
