@@ -487,3 +487,85 @@ SELECT u.update_id, u.order_id,
             ELSE 'no_change' END AS outcome
 FROM order_updates u LEFT JOIN ch USING (update_id)
 """
+
+CHANGE_BATCH_SNAPSHOT_SQL = """
+WITH cols(col) AS (VALUES ('order_status'), ('quantity'), ('price'), ('is_deleted')),
+known AS (SELECT u.* FROM order_updates u WHERE u.order_id IN (SELECT order_id FROM shop_orders)),
+cells AS (
+  SELECT u.update_id, u.order_id, t.col,
+         CASE t.col WHEN 'order_status' THEN u.order_status WHEN 'quantity' THEN CAST(u.quantity AS VARCHAR)
+                    WHEN 'price' THEN CAST(u.price AS VARCHAR) ELSE CAST(u.is_deleted AS VARCHAR) END AS v
+  FROM known u, unnest(u.set_columns) t(col)
+  WHERE t.col IN (SELECT col FROM cols)
+),
+firsts AS (
+  SELECT -9223372036854775808 AS update_id, o.order_id, c.col,
+         CASE c.col WHEN 'order_status' THEN o.order_status WHEN 'quantity' THEN CAST(o.quantity AS VARCHAR)
+                    WHEN 'price' THEN CAST(o.price AS VARCHAR) ELSE CAST(o.is_deleted AS VARCHAR) END AS v
+  FROM shop_orders o, cols c
+  WHERE o.order_id IN (SELECT order_id FROM known)
+),
+seq AS (
+  SELECT update_id, v IS DISTINCT FROM lag(v) OVER (PARTITION BY order_id, col ORDER BY update_id) AS changed
+  FROM (SELECT * FROM cells UNION ALL SELECT * FROM firsts)
+),
+changing AS (SELECT DISTINCT update_id FROM seq WHERE changed AND update_id > -9223372036854775808),
+mods AS (
+  SELECT order_id, arg_max(issued_at, update_id) AS lm FROM known WHERE update_id IN (SELECT update_id FROM changing)
+  GROUP BY order_id
+),
+finals AS (
+  SELECT order_id,
+         count(*) FILTER (WHERE list_contains(set_columns, 'order_status')) AS n_s,
+         arg_max_null(order_status, CASE WHEN list_contains(set_columns, 'order_status') THEN update_id END) AS s,
+         count(*) FILTER (WHERE list_contains(set_columns, 'quantity')) AS n_q,
+         arg_max_null(quantity, CASE WHEN list_contains(set_columns, 'quantity') THEN update_id END) AS q,
+         count(*) FILTER (WHERE list_contains(set_columns, 'price')) AS n_p,
+         arg_max_null(price, CASE WHEN list_contains(set_columns, 'price') THEN update_id END) AS p,
+         count(*) FILTER (WHERE list_contains(set_columns, 'is_deleted')) AS n_d,
+         arg_max_null(is_deleted, CASE WHEN list_contains(set_columns, 'is_deleted') THEN update_id END) AS d
+  FROM known GROUP BY order_id
+)
+SELECT o.order_id, o.customer_id, o.product_id, o.order_date,
+       CASE WHEN f.n_s > 0 THEN f.s ELSE o.order_status END AS order_status,
+       CASE WHEN f.n_q > 0 THEN f.q ELSE o.quantity END AS quantity,
+       CASE WHEN f.n_p > 0 THEN f.p ELSE o.price END AS price,
+       coalesce(m.lm, o.lastmodified) AS lastmodified,
+       CASE WHEN f.n_d > 0 THEN f.d ELSE o.is_deleted END AS is_deleted
+FROM shop_orders o LEFT JOIN finals f USING (order_id) LEFT JOIN mods m USING (order_id)
+"""
+
+_INSERT_IGNORE_WALK = """
+WITH RECURSIVE ordered AS (
+  SELECT *, row_number() OVER (
+    ORDER BY lastmodified NULLS FIRST, customer_id NULLS FIRST, email NULLS FIRST, first_name NULLS FIRST,
+             last_name NULLS FIRST, address NULLS FIRST, phone_number NULLS FIRST, is_deleted NULLS FIRST) AS rn
+  FROM shop_customers
+),
+walk AS (
+  SELECT CAST(0 AS BIGINT) AS rn, []::VARCHAR[] AS ids, []::VARCHAR[] AS emails, false AS acc
+  UNION ALL
+  SELECT n.rn,
+         CASE WHEN n.acc THEN list_append(n.ids, n.customer_id) ELSE n.ids END,
+         CASE WHEN n.acc THEN list_append(n.emails, n.email) ELSE n.emails END,
+         n.acc
+  FROM (
+    SELECT o.rn, o.customer_id, o.email, w.ids, w.emails,
+           (o.customer_id IS NOT NULL AND o.first_name IS NOT NULL AND o.last_name IS NOT NULL
+            AND o.email IS NOT NULL AND NOT list_contains(w.ids, o.customer_id)
+            AND NOT list_contains(w.emails, o.email)) AS acc
+    FROM walk w JOIN ordered o ON o.rn = w.rn + 1
+  ) n
+),
+accepted AS (
+  SELECT o.customer_id, o.first_name, o.last_name, o.email, o.address, o.phone_number, o.lastmodified, o.is_deleted
+  FROM ordered o JOIN walk w USING (rn) WHERE w.acc
+)
+"""
+
+INSERT_IGNORE_ACCEPTED_SQL = _INSERT_IGNORE_WALK + "SELECT * FROM accepted"
+
+ORPHAN_CUSTOMER_ORDERS_SQL = _INSERT_IGNORE_WALK + """
+SELECT order_id, customer_id FROM shop_orders
+WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM accepted)
+"""
