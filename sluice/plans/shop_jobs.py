@@ -569,3 +569,11 @@ ORPHAN_CUSTOMER_ORDERS_SQL = _INSERT_IGNORE_WALK + """
 SELECT order_id, customer_id FROM shop_orders
 WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM accepted)
 """
+
+CASE_NORMALIZED_PRODUCTS_SQL = """
+SELECT upper(product_id) AS product_id, upper(product_name) AS product_name, upper(category) AS category, price,
+       stock_quantity, lastmodified, is_deleted,
+       array_to_string(list_transform(string_split(trim(regexp_replace(product_name, '\\s+', ' ', 'g')), ' '),
+                                      lambda w: upper(w[1]) || lower(w[2:])), ' ') AS name_title
+FROM shop_products
+"""
