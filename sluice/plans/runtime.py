@@ -73,7 +73,13 @@ def join_checked(
     costs nothing. Beyond that the cache is dropped and the join is left to
     a shuffle join, where adaptive execution splits skewed partitions. (A
     lost cached block is recomputed from its lineage.)
+
+    A ``small`` side that is a plain read (no aggregation or other step that
+    shrinks it) whose estimated size already exceeds ``max_bytes`` skips the
+    check: counting it would cost a full extra pass for nothing.
     """
+    if not _shrinks(small) and cached_bytes(small) > max_bytes:
+        return big.join(small, on, how)
     small = small.persist(StorageLevel.MEMORY_AND_DISK)
     rows = small.count()
     if rows <= max_rows and cached_bytes(small) <= max_bytes:
@@ -82,8 +88,18 @@ def join_checked(
     return big.join(small, on, how)
 
 
+_SHRINKING = ("Aggregate", "Window", "Limit", "Deduplicate", "Sample", "Generate", "Union", "Join", "LogicalRDD")
+
+
+def _shrinks(df: DataFrame) -> bool:
+    """Whether the optimized plan has a step after which Spark's size estimate is unreliable."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return any(op in plan for op in _SHRINKING)
+
+
 def cached_bytes(df: DataFrame) -> int:
-    """Size in bytes Spark records for a frame (exact once it is cached and computed)."""
+    """Size in bytes Spark records for a frame: exact once it is cached and computed,
+    otherwise the optimizer's estimate."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 

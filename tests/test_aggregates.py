@@ -85,3 +85,13 @@ def test_tuned_conf_scales_partitions():
     assert small["spark.sql.shuffle.partitions"] == "24"
     assert huge["spark.sql.shuffle.partitions"] == "200000"  # capped; AQE merges what is small
     assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_join_checked_skips_counting_a_large_plain_read(spark, sf):
+    from sluice.plans.runtime import _shrinks, join_checked
+
+    orders = read_table(spark, sf, "shop_orders")
+    assert not _shrinks(orders.select("order_id"))
+    assert _shrinks(orders.groupBy("customer_id").count())
+    joined = join_checked(orders.select("order_id", "customer_id"), orders.select("order_id"), "order_id", max_bytes=1)
+    assert not joined.is_cached and joined.count() == orders.count()
