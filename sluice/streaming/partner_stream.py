@@ -223,8 +223,12 @@ def status_count_stream(spark: SparkSession, landing_dir: str, out_dir: str, che
 
 
 def read_status_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest complete status-count table."""
-    epochs = [int(d.split("=", 1)[1]) for d in list_dirs(spark, out_dir) if d.startswith("epoch=")]
+    """The latest complete status-count table (a version counts once its write committed)."""
+    epochs = [
+        int(d.split("=", 1)[1])
+        for d in list_dirs(spark, out_dir)
+        if d.startswith("epoch=") and path_exists(spark, f"{out_dir}/{d}/_SUCCESS")
+    ]
     if not epochs:
         return spark.createDataFrame([], "status string, lines bigint")
     return spark.read.parquet(f"{out_dir}/epoch={max(epochs)}")
