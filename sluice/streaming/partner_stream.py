@@ -197,38 +197,40 @@ def read_upserted(spark: SparkSession, table_dir: str) -> DataFrame:
     return partner_orders_table(spark, table_dir).read().drop("arrived_at")
 
 
-def status_count_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Running count of good lines per normalized status, kept in Spark's state store.
+def status_count_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Running count of good lines per normalized status.
 
-    A delivery repeats its file's lines exactly, so dropping repeated
-    ``(file_name, line_no)`` keys keeps each line once. The counts are a
-    streaming aggregation in complete mode; each trigger writes the full
-    count table as version ``epoch=<batch id>``.
+    Each micro-batch keeps the first delivery of file names never processed
+    before (state is one row per file, not per line), counts its good lines
+    per status and writes those increments as ``increments/epoch=<batch
+    id>``; readers add the increments up. Per-batch work follows the batch,
+    and a replayed batch overwrites its own increments.
     """
-    lines = landing_stream(spark, landing_dir, max_files_per_trigger).dropDuplicates(["file_name", "line_no"])
-    good = classify_lines(lines).where(F.col("reason").isNull())
-    counts = good.groupBy(norm_lower("order_status").alias("status")).agg(F.count(F.lit(1)).alias("lines"))
+    processed_dir = f"{out_dir}/processed"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/epoch={batch_id}")
-
-    q = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(per_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+        fresh = new_deliveries(spark, batch, processed_dir, batch_id).persist()
+        good = classify_lines(fresh).where(F.col("reason").isNull())
+        good.groupBy(norm_lower("order_status").alias("status")).agg(F.count(F.lit(1)).alias("lines")).write.mode(
+            "overwrite"
+        ).parquet(f"{out_dir}/increments/epoch={batch_id}")
+        fresh.select("file_name", "arrived_at").distinct().write.mode("overwrite").parquet(
+            f"{processed_dir}/epoch={batch_id}"
+        )
+        fresh.unpersist()
+
+    _run(landing_stream(spark, landing_dir, max_files_per_trigger).writeStream, checkpoint, per_batch)
 
 
 def read_status_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest complete status-count table (a version counts once its write committed)."""
-    epochs = [
-        int(d.split("=", 1)[1])
-        for d in list_dirs(spark, out_dir)
-        if d.startswith("epoch=") and path_exists(spark, f"{out_dir}/{d}/_SUCCESS")
-    ]
-    if not epochs:
+    """Current counts: the sum of every committed increment (one small row per status and batch)."""
+    if not path_exists(spark, f"{out_dir}/increments"):
         return spark.createDataFrame([], "status string, lines bigint")
-    return spark.read.parquet(f"{out_dir}/epoch={max(epochs)}")
+    inc = spark.read.schema("status string, lines bigint, epoch bigint").parquet(f"{out_dir}/increments")
+    return inc.groupBy("status").agg(F.sum("lines").cast("bigint").alias("lines"))
