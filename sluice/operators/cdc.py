@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.plans.runtime import join_checked
+from sluice.runtime import join_checked
 
 
 def modified_since(df: DataFrame, mark, ts_col: str = "lastmodified") -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.plans.runtime import materialize
+from sluice.runtime import materialize
 
 
 def preview(

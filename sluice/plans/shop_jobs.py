@@ -40,7 +40,7 @@ from sluice.operators.shop import (
     status_counts,
     stock_value,
 )
-from sluice.plans.runtime import join_checked, run_dir
+from sluice.runtime import join_checked, run_dir
 from sluice.sources.files import read_parquet, read_table, write_parquet
 
 ORDER_COLUMNS = [

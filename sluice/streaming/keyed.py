@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.plans.runtime import list_dirs, read_marker, write_marker
+from sluice.runtime import list_dirs, read_marker, write_marker
 
 
 def newest_per_key(rows: DataFrame, key: str, order_by: Sequence[str], columns: Sequence[str]) -> DataFrame:

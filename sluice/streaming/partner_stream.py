@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.partner import PARSED_COLUMNS, classify_lines, first_deliveries
-from sluice.plans.runtime import list_dirs, path_exists
+from sluice.runtime import list_dirs, path_exists
 from sluice.streaming.keyed import KeyedTable
 from sluice.functions.text import norm_lower
 

@@ -61,7 +61,7 @@ def test_plans_stay_in_the_jvm_and_prune_columns(spark, sf):
 
 
 def test_join_checked_falls_back_to_a_shuffle_join(spark):
-    from sluice.plans.runtime import join_checked
+    from sluice.runtime import join_checked
 
     big = spark.range(1000).withColumn("k", F.col("id") % 10)
     small = spark.range(10).withColumnRenamed("id", "k")
@@ -78,7 +78,7 @@ def test_join_checked_falls_back_to_a_shuffle_join(spark):
 
 
 def test_tuned_conf_scales_partitions():
-    from sluice.plans.runtime import tuned_conf
+    from sluice.runtime import tuned_conf
 
     small = tuned_conf(10 * 2**20, 8)
     huge = tuned_conf(100 * 2**40, 8000)
@@ -88,7 +88,7 @@ def test_tuned_conf_scales_partitions():
 
 
 def test_join_checked_skips_counting_a_large_plain_read(spark, sf):
-    from sluice.plans.runtime import _shrinks, join_checked
+    from sluice.runtime import _shrinks, join_checked
 
     orders = read_table(spark, sf, "shop_orders")
     assert not _shrinks(orders.select("order_id"))
