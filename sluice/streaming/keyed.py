@@ -56,6 +56,10 @@ class KeyedTable:
         epochs = [int(d.split("=", 1)[1]) for d in list_dirs(self.spark, f"{self.path}/log") if d.startswith("epoch=")]
         return sorted(e for e in epochs if (after is None or e > after) and e <= upto)
 
+    def view(self, upto: int | None) -> DataFrame:
+        """The table as of batch ``upto`` (None: empty)."""
+        return self._view(upto)
+
     def _view(self, upto: int | None) -> DataFrame:
         if upto is None:
             return self.spark.createDataFrame([], self.schema).select(*self.columns)

@@ -66,18 +66,30 @@ def lines_of_files(files: DataFrame) -> DataFrame:
     ).select("file_name", "arrived_at", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
 
 
-def _processed_before(spark: SparkSession, processed_dir: str, batch_id: int) -> DataFrame:
-    """File names processed by earlier micro-batches (a replay ignores its own output)."""
-    if not path_exists(spark, processed_dir):
-        return spark.createDataFrame([], "file_name string")
-    done = spark.read.schema("file_name string, arrived_at timestamp, epoch bigint").parquet(processed_dir)
-    return done.where(F.col("epoch") < batch_id).select("file_name")
+def processed_files(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """File names already processed, with their first arrival (one row per file)."""
+    return KeyedTable(
+        spark,
+        f"{out_dir}/processed",
+        "file_name",
+        ["arrived_at"],
+        "file_name string, arrived_at timestamp",
+        ["file_name", "arrived_at"],
+    )
 
 
-def new_deliveries(spark: SparkSession, batch: DataFrame, processed_dir: str, batch_id: int) -> DataFrame:
-    """Lines of first deliveries of file names never processed before."""
+def new_deliveries(spark: SparkSession, batch: DataFrame, processed: KeyedTable, batch_id: int) -> DataFrame:
+    """Lines of first deliveries of file names that no earlier batch processed.
+
+    The processed names are read as of the previous batch, so a replayed
+    batch does not mistake its own files for old ones.
+    """
     first = first_deliveries(batch)
-    return first.join(_processed_before(spark, processed_dir, batch_id), "file_name", "left_anti")
+    return first.join(processed.view(batch_id - 1 if batch_id > 0 else None).select("file_name"), "file_name", "left_anti")
+
+
+def _mark_processed(fresh: DataFrame, processed: KeyedTable, batch_id: int) -> None:
+    processed.apply(fresh.select("file_name", "arrived_at").distinct(), batch_id)
 
 
 def _run(query_builder, checkpoint: str, fn) -> None:
@@ -100,10 +112,10 @@ def ingest_partner_files(
     Writes ``<out_dir>/orders``, ``<out_dir>/quarantine`` and
     ``<out_dir>/processed``, each partitioned by ``epoch`` (the batch id).
     """
-    processed_dir = f"{out_dir}/processed"
+    processed = processed_files(spark, out_dir)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_deliveries(spark, batch, processed_dir, batch_id).persist()
+        fresh = new_deliveries(spark, batch, processed, batch_id).persist()
         classified = classify_lines(fresh)
         classified.where(F.col("reason").isNull()).select(*PARSED_COLUMNS).write.mode("overwrite").parquet(
             f"{out_dir}/orders/epoch={batch_id}"
@@ -111,9 +123,7 @@ def ingest_partner_files(
         classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line").write.mode(
             "overwrite"
         ).parquet(f"{out_dir}/quarantine/epoch={batch_id}")
-        fresh.select("file_name", "arrived_at").distinct().write.mode("overwrite").parquet(
-            f"{processed_dir}/epoch={batch_id}"
-        )
+        _mark_processed(fresh, processed, batch_id)
         fresh.unpersist()
 
     _run(landing_stream(spark, landing_dir, max_files_per_trigger, raw_files).writeStream, checkpoint, per_batch)
@@ -174,19 +184,17 @@ def upsert_partner_orders(
     cost follows the batch, not the table. Quarantined lines and processed
     names are kept as in ``ingest_partner_files``.
     """
-    processed_dir = f"{table_dir}/processed"
+    processed = processed_files(spark, table_dir)
     table = partner_orders_table(spark, table_dir, compact_every)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_deliveries(spark, batch, processed_dir, batch_id).persist()
+        fresh = new_deliveries(spark, batch, processed, batch_id).persist()
         classified = classify_lines(fresh)
         classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line").write.mode(
             "overwrite"
         ).parquet(f"{table_dir}/quarantine/epoch={batch_id}")
         table.apply(classified.where(F.col("reason").isNull()).select(*UPSERT_SCHEMA_COLUMNS), batch_id)
-        fresh.select("file_name", "arrived_at").distinct().write.mode("overwrite").parquet(
-            f"{processed_dir}/epoch={batch_id}"
-        )
+        _mark_processed(fresh, processed, batch_id)
         fresh.unpersist()
 
     _run(landing_stream(spark, landing_dir, max_files_per_trigger).writeStream, checkpoint, per_batch)
@@ -212,17 +220,15 @@ def status_count_stream(
     id>``; readers add the increments up. Per-batch work follows the batch,
     and a replayed batch overwrites its own increments.
     """
-    processed_dir = f"{out_dir}/processed"
+    processed = processed_files(spark, out_dir)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_deliveries(spark, batch, processed_dir, batch_id).persist()
+        fresh = new_deliveries(spark, batch, processed, batch_id).persist()
         good = classify_lines(fresh).where(F.col("reason").isNull())
         good.groupBy(norm_lower("order_status").alias("status")).agg(F.count(F.lit(1)).alias("lines")).write.mode(
             "overwrite"
         ).parquet(f"{out_dir}/increments/epoch={batch_id}")
-        fresh.select("file_name", "arrived_at").distinct().write.mode("overwrite").parquet(
-            f"{processed_dir}/epoch={batch_id}"
-        )
+        _mark_processed(fresh, processed, batch_id)
         fresh.unpersist()
 
     _run(landing_stream(spark, landing_dir, max_files_per_trigger).writeStream, checkpoint, per_batch)
