@@ -110,3 +110,36 @@ def test_advance_marks_never_moves_back(spark):
     src = _src(spark, [("x", 1, t, False), ("y", 1, t + dt.timedelta(1), False), ("z", 1, None, False)])
     assert [r.id for r in modified_since(src, t).collect()] == ["y"]
     assert modified_since(src, None).count() == 3
+
+
+def test_landed_batches_rebuild_the_source(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from sluice.operators.mutate import update_where
+
+    # Seed rows and changes made up for the test.
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    t1, t2 = t0 + dt.timedelta(days=1), t0 + dt.timedelta(days=2)
+    schema = "id string, v int, lastmodified timestamp, is_deleted boolean"
+    for name, seed_n, updated_seed in (("orders", 9, 0), ("customers", 14, 2)):
+        store = MarkStore(spark, f"{scratch}/{name}/state")
+        land = f"{scratch}/{name}/land"
+        source = spark.createDataFrame([(f"{name}{i}", i, t0, False) for i in range(seed_n)], schema)
+        runs = [extract(spark, source, name, store, land)]
+        inserts = spark.createDataFrame([(f"{name}-new{i}", 100 + i, t1, False) for i in range(3)], schema)
+        source = source.unionByName(inserts)
+        targets = [f"{name}-new0", f"{name}-new1"] if updated_seed == 0 else [f"{name}0", f"{name}1"]
+        source = update_where(source, F.col("id").isin(targets), {"v": F.col("v") + 1}, t2)
+        source = spark.createDataFrame(source.collect(), schema)
+        runs.append(extract(spark, source, name, store, land))
+        runs.append(extract(spark, source, name, store, land))
+        landed = [r.rows_landed for r in runs]
+        assert landed == ([9, 3, 0] if name == "orders" else [14, 5, 0])
+        deltas = None
+        for r in runs:
+            if r.batch_id is not None:
+                part = read_landed(spark, r.path, schema, r.batch_id)
+                deltas = part if deltas is None else deltas.unionByName(part)
+        rebuilt = current_snapshot(deltas, "id", ["id", "v", "lastmodified", "is_deleted"])
+        assert sorted(tuple(r) for r in rebuilt.collect()) == sorted(tuple(r) for r in source.collect())
+        assert rebuilt.count() == (12 if name == "orders" else 17)
