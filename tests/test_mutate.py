@@ -189,3 +189,26 @@ def test_customer_load_matches_sequential_model_on_tables(spark, data_root):
         emails.add(r["email"])
     got, _ = shop_jobs.load_customers(spark, sf01)
     assert sorted(tuple(r) for r in got.collect()) == sorted(accepted)
+
+
+def test_insert_statements_reject_whole_statements(spark):
+    from sluice.operators.mutate import insert_statements
+
+    schema = "order_id string, v int"
+    table = spark.createDataFrame([("O1", 1), ("O2", 2)], schema)
+    statements = [
+        ("clash", spark.createDataFrame([("O9", 9), ("O2", 5)], schema)),
+        ("repeat", spark.createDataFrame([("O7", 7), ("O7", 8)], schema)),
+        ("null", spark.createDataFrame([(None, 1), ("O8", 8)], schema)),
+        ("good", spark.createDataFrame([("O3", 3), ("O4", 4)], schema)),
+        ("after", spark.createDataFrame([("O4", 40)], schema)),
+    ]
+    out, results = insert_statements(table, statements, "order_id")
+    assert [(r.name, r.accepted, r.violation, r.example_key) for r in results] == [
+        ("clash", False, "duplicate_key", "O2"),
+        ("repeat", False, "duplicate_in_statement", "O7"),
+        ("null", False, "null_key", None),
+        ("good", True, None, None),
+        ("after", False, "duplicate_key", "O4"),
+    ]
+    assert sorted(tuple(r) for r in out.collect()) == [("O1", 1, "base"), ("O2", 2, "base"), ("O3", 3, "good"), ("O4", 4, "good")]
