@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _LOCAL_ROOTS: dict[int, str] = {}
+_CACHE_SCOPES: list[list[DataFrame]] = []
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -81,6 +83,8 @@ def join_checked(
     if not _shrinks(small) and cached_bytes(small) > max_bytes:
         return big.join(small, on, how)
     small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    if _CACHE_SCOPES:
+        _CACHE_SCOPES[-1].append(small)
     rows = small.count()
     if rows <= max_rows and cached_bytes(small) <= max_bytes:
         return big.join(F.broadcast(small), on, how)
@@ -88,6 +92,21 @@ def join_checked(
     return big.join(small, on, how)
 
 
+@contextmanager
+def scoped_cache():
+    """Release, on exit, every frame ``join_checked`` cached inside the block.
+
+    For work that is fully consumed inside the block, such as a streaming
+    micro-batch, so long-running queries do not accumulate cached frames.
+    """
+    _CACHE_SCOPES.append([])
+    try:
+        yield
+    finally:
+        for df in _CACHE_SCOPES.pop():
+            df.unpersist()
+
+
 _SHRINKING = ("Aggregate", "Window", "Limit", "Deduplicate", "Sample", "Generate", "Union", "Join", "LogicalRDD")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.partner import PARSED_COLUMNS, classify_lines, first_deliveries
-from sluice.runtime import list_dirs, path_exists
+from sluice.runtime import path_exists, scoped_cache
 from sluice.streaming.keyed import KeyedTable
 from sluice.functions.text import norm_lower
 
@@ -93,7 +93,11 @@ def _mark_processed(fresh: DataFrame, processed: KeyedTable, batch_id: int) -> N
 
 
 def _run(query_builder, checkpoint: str, fn) -> None:
-    q = query_builder.foreachBatch(fn).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    def scoped(batch: DataFrame, batch_id: int) -> None:
+        with scoped_cache():
+            fn(batch, batch_id)
+
+    q = query_builder.foreachBatch(scoped).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))

@@ -95,3 +95,14 @@ def test_join_checked_skips_counting_a_large_plain_read(spark, sf):
     assert _shrinks(orders.groupBy("customer_id").count())
     joined = join_checked(orders.select("order_id", "customer_id"), orders.select("order_id"), "order_id", max_bytes=1)
     assert not joined.is_cached and joined.count() == orders.count()
+
+
+def test_scoped_cache_releases_checked_joins(spark):
+    from sluice.runtime import join_checked, scoped_cache
+
+    big = spark.range(100).withColumn("k", F.col("id") % 5)
+    with scoped_cache():
+        small = spark.range(5).withColumnRenamed("id", "k").groupBy("k").count()
+        assert join_checked(big, small, "k").count() == 100
+        assert small.is_cached
+    assert not small.is_cached
