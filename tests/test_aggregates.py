@@ -106,3 +106,22 @@ def test_scoped_cache_releases_checked_joins(spark):
         assert join_checked(big, small, "k").count() == 100
         assert small.is_cached
     assert not small.is_cached
+
+
+def test_table_data_never_funnels_into_one_partition(spark, sf):
+    from sluice.plans import cdc_jobs, staff_jobs
+
+    jobs = [
+        shop_jobs.revenue_by_category,
+        shop_jobs.customer_order_totals,
+        shop_jobs.daily_order_revenue,
+        staff_jobs.staff_dept_report,
+        staff_jobs.staff_duplicate_audit,
+        cdc_jobs.cdc_batch_summary,
+        cdc_jobs.order_version_history,
+        cdc_jobs.cdc_reconcile_source,
+    ]
+    for job in jobs:
+        plan = job(spark, sf)._jdf.queryExecution().executedPlan().toString()
+        assert "SinglePartition" not in plan, job.__name__
+        assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan, job.__name__
