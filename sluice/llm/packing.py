@@ -9,61 +9,66 @@ its place from its length and its rank among pieces of that length.
 
 from __future__ import annotations
 
+import json
 import re
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 END_OF_TEXT = 2
-KNOWN_WORDS = 400_000
-TEXTS_AT_ONCE = 200
 PIECES_PER_GROUP = 200_000
-_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not 0x1C <= ord(c) <= 0x1F)
-#: Byte-level tokenizers never join what stands before the last white space ahead of a word with what follows.
-_WORD_START = re.compile(f"(?=[{_SPACE}][^{_SPACE}])")
+LONG_SPACE = 20_000
+#: How byte-level BPE splits text into words before it merges bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class WordEncoder:
-    """Token ids of texts, with the ids of words seen before kept in a bounded table."""
+def byte_pair_encoding(tokenizer_json: str) -> tiktoken.Encoding:
+    """Encoder with the vocabulary of a byte-level BPE tokenizer file, in which ids follow merge order.
 
-    def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
+    Special tokens are left out, so their strings in a text are ordinary text.
+    """
+    content = json.loads(tokenizer_json)
+    special = {x["content"] for x in content["added_tokens"]}
+    shown = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
+    hidden = [b for b in range(256) if b not in shown]
+    to_byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    ranks = {bytes(map(to_byte.__getitem__, k)): i for k, i in content["model"]["vocab"].items() if k not in special}
+    return tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+
+
+def token_encoder(tokenizer_json: str) -> Callable[[str], list[int]]:
+    """Token ids of a text. Texts with endless white space, which the fast encoder can't split, take a slower one."""
+    fast, slow = byte_pair_encoding(tokenizer_json).encode_ordinary, Tokenizer.from_str(tokenizer_json)
+    slow.encode_special_tokens = True
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+    def encode(text: str) -> list[int]:
+        if len(text) > LONG_SPACE and re.search(rf"\s{{{LONG_SPACE}}}", text):
+            return slow.encode(text, add_special_tokens=False).ids
+        return fast(text)
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit numbers."""
-        split = [_WORD_START.split(t) for t in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        missing = list(set().union(*split).difference(self.known))
-        for word, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        get = self.known.__getitem__
-        return [b"".join(map(get, words)) for words in split]
+    return encode
 
 
 def _pieces(text: Column, tokenizer_json: str, capacity: int) -> Column:
     @F.arrow_udf("array<struct<piece: int, start: long, length: long, ids: binary>>")
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode, end = WordEncoder(tokenizer_json), np.array([END_OF_TEXT], "<u4").tobytes()
+        encode = token_encoder(tokenizer_json)
         for column in batches:
             rows, ends = [], [0]
-            for begin in range(0, len(column), TEXTS_AT_ONCE):
-                for ids in encode([t or "" for t in column[begin : begin + TEXTS_AT_ONCE].to_pylist()]):
-                    ids += end
-                    total = len(ids) // 4
-                    first = total if total <= capacity else total % capacity or capacity
-                    starts = [0, *range(first, total, capacity)]
-                    for piece, (a, b) in enumerate(zip(starts, [*starts[1:], total], strict=True)):
-                        rows.append((piece, a, b - a, ids[4 * a : 4 * b]))
-                    ends.append(len(rows))
+            for text in column:
+                ids = np.array([*encode(text.as_py() or ""), END_OF_TEXT], "<u4").tobytes()
+                total = len(ids) // 4
+                first = total if total <= capacity else total % capacity or capacity
+                starts = [0, *range(first, total, capacity)]
+                for piece, (a, b) in enumerate(zip(starts, [*starts[1:], total], strict=True)):
+                    rows.append((piece, a, b - a, ids[4 * a : 4 * b]))
+                ends.append(len(rows))
             kinds = (pa.int32(), pa.int64(), pa.int64(), pa.binary())
             columns = [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), kinds, strict=True)] if rows else [pa.array([], t) for t in kinds]
             parts = pa.StructArray.from_arrays(columns, ["piece", "start", "length", "ids"])
