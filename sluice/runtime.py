@@ -11,14 +11,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from contextlib import contextmanager
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _LOCAL_ROOTS: dict[int, str] = {}
-_CACHE_SCOPES: list[list[DataFrame]] = []
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -69,42 +66,36 @@ def join_checked(
 ) -> DataFrame:
     """Join ``big`` to ``small``, broadcasting ``small`` only when its size is proven.
 
-    ``small`` is computed once into the cache and counted; Spark then knows
-    its exact cached size. Within ``max_rows`` and ``max_bytes`` it is
-    broadcast from the cache, so ``big`` is never shuffled and a hot key
-    costs nothing. Beyond that the cache is dropped and the join is left to
-    a shuffle join, where adaptive execution splits skewed partitions. (A
-    lost cached block is recomputed from its lineage.)
+    ``small`` is written once to the checkpoint folder, and its rows and bytes
+    are summed up from that copy. Within ``max_rows`` and ``max_bytes`` it is
+    broadcast, so ``big`` is never shuffled and a hot key costs nothing. Beyond
+    that the same copy takes part in a shuffle join, where adaptive execution
+    splits skewed partitions. Nothing stays in Spark's cache, so a later run
+    never sees the rows of an earlier one.
 
     A ``small`` side that is a plain read (no aggregation or other step that
     shrinks it) whose estimated size already exceeds ``max_bytes`` skips the
     check: counting it would cost a full extra pass for nothing.
     """
-    if not _shrinks(small) and cached_bytes(small) > max_bytes:
+    if not _shrinks(small) and estimated_bytes(small) > max_bytes:
         return big.join(small, on, how)
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    if _CACHE_SCOPES:
-        _CACHE_SCOPES[-1].append(small)
-    rows = small.count()
-    if rows <= max_rows and cached_bytes(small) <= max_bytes:
+    small = materialize(small)
+    size = small.agg(F.count(F.lit(1)).alias("rows"), F.sum(_row_bytes(small)).alias("bytes")).first()
+    if size["rows"] <= max_rows and (size["bytes"] or 0) <= max_bytes:
         return big.join(F.broadcast(small), on, how)
-    small.unpersist()
     return big.join(small, on, how)
 
 
-@contextmanager
-def scoped_cache():
-    """Release, on exit, every frame ``join_checked`` cached inside the block.
-
-    For work that is fully consumed inside the block, such as a streaming
-    micro-batch, so long-running queries do not accumulate cached frames.
-    """
-    _CACHE_SCOPES.append([])
-    try:
-        yield
-    finally:
-        for df in _CACHE_SCOPES.pop():
-            df.unpersist()
+def _row_bytes(df: DataFrame) -> Column:
+    """Bytes a row takes in memory: 8 for each column, and the text of what has no fixed width."""
+    texts = []
+    for name, kind in df.dtypes:
+        value = F.col(f"`{name}`")
+        if kind in ("string", "binary"):
+            texts.append(F.octet_length(value))
+        elif kind.startswith(("array", "map", "struct")):
+            texts.append(F.octet_length(F.to_json(F.struct(value))))
+    return sum((F.coalesce(t, F.lit(0)) for t in texts), F.lit(8 * (len(df.columns) + 1)))
 
 
 _SHRINKING = ("Aggregate", "Window", "Limit", "Deduplicate", "Sample", "Generate", "Union", "Join", "LogicalRDD")
@@ -116,9 +107,8 @@ def _shrinks(df: DataFrame) -> bool:
     return any(op in plan for op in _SHRINKING)
 
 
-def cached_bytes(df: DataFrame) -> int:
-    """Size in bytes Spark records for a frame: exact once it is cached and computed,
-    otherwise the optimizer's estimate."""
+def estimated_bytes(df: DataFrame) -> int:
+    """Size in bytes that the optimizer estimates for a frame."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 

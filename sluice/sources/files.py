@@ -33,13 +33,17 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = True) -> DataFrame:
     """Read CSV with a header row, a file or a directory.
 
+    With ``multi_line`` a quoted field may hold line breaks, and each file is
+    read by one task. Switch it off for files known to have none: Spark then
+    splits large files.
+
     Without ``schema`` the column types are inferred, which costs one extra
     pass over the data; pass the schema whenever it is known.
     """
-    reader = spark.read.options(**CSV_LOSSLESS).option("multiLine", "true")
+    reader = spark.read.options(**CSV_LOSSLESS).option("multiLine", str(multi_line).lower())
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:

@@ -1,9 +1,8 @@
 """Continuous ingestion of partner order files.
 
 The landing area receives line records ``(file_name, arrived_at, line_no,
-line)`` as files, one delivery per file. Each micro-batch keeps only the
-first delivery of every file name, skipping names processed by earlier
-batches, parses the lines, and writes three outputs per batch id: parsed
+line)`` as files; a delivery may spread over several. Each micro-batch keeps
+only the first delivery of every file name, as recorded by earlier batches, parses the lines, and writes three outputs per batch id: parsed
 rows, quarantined bad lines and the names of the files it processed. Every
 output folder is overwritten for its batch id, so a replayed micro-batch
 after a crash gives the same result; the checkpoint keeps progress across
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.partner import PARSED_COLUMNS, classify_lines, first_deliveries
-from sluice.runtime import path_exists, scoped_cache
+from sluice.runtime import join_checked, path_exists
 from sluice.streaming.keyed import KeyedTable
 from sluice.functions.text import norm_lower
 
@@ -79,13 +78,19 @@ def processed_files(spark: SparkSession, out_dir: str) -> KeyedTable:
 
 
 def new_deliveries(spark: SparkSession, batch: DataFrame, processed: KeyedTable, batch_id: int) -> DataFrame:
-    """Lines of first deliveries of file names that no earlier batch processed.
+    """Lines of first deliveries, and further lines of deliveries that earlier batches began.
 
+    A delivery may reach several batches. Of a file name seen before, lines
+    with the arrival recorded then belong to that first delivery and stay;
+    later arrivals are repeats. Only the batch's distinct names are looked up.
     The processed names are read as of the previous batch, so a replayed
     batch does not mistake its own files for old ones.
     """
-    first = first_deliveries(batch)
-    return first.join(processed.view(batch_id - 1 if batch_id > 0 else None).select("file_name"), "file_name", "left_anti")
+    names = batch.select("file_name").distinct()
+    before = processed.view(batch_id - 1 if batch_id > 0 else None)
+    seen = names.join(before, "file_name").select("file_name", F.col("arrived_at").alias("_first"))
+    known = join_checked(batch, seen, "file_name", "left")
+    return first_deliveries(known.where("_first IS NULL OR arrived_at = _first").drop("_first"))
 
 
 def _mark_processed(fresh: DataFrame, processed: KeyedTable, batch_id: int) -> None:
@@ -93,11 +98,7 @@ def _mark_processed(fresh: DataFrame, processed: KeyedTable, batch_id: int) -> N
 
 
 def _run(query_builder, checkpoint: str, fn) -> None:
-    def scoped(batch: DataFrame, batch_id: int) -> None:
-        with scoped_cache():
-            fn(batch, batch_id)
-
-    q = query_builder.foreachBatch(scoped).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    q = query_builder.foreachBatch(fn).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))

@@ -97,15 +97,14 @@ def test_join_checked_skips_counting_a_large_plain_read(spark, sf):
     assert not joined.is_cached and joined.count() == orders.count()
 
 
-def test_scoped_cache_releases_checked_joins(spark):
-    from sluice.runtime import join_checked, scoped_cache
-
-    big = spark.range(100).withColumn("k", F.col("id") % 5)
-    with scoped_cache():
-        small = spark.range(5).withColumnRenamed("id", "k").groupBy("k").count()
-        assert join_checked(big, small, "k").count() == 100
-        assert small.is_cached
-    assert not small.is_cached
+def test_second_run_sees_replaced_tables_and_nothing_stays_cached(spark, scratch):
+    product = "product_id string, product_name string, category string, price decimal(10,2), stock_quantity int, lastmodified timestamp, is_deleted boolean"
+    order = "order_id string, customer_id string, product_id string, order_date timestamp_ntz, order_status string, quantity int, price decimal(10,2), lastmodified timestamp, is_deleted boolean"
+    spark.createDataFrame([("O1", None, "P1", None, None, 1, None, None, False)], order).write.parquet(f"{scratch}/shop_orders.parquet")
+    for name, missing in (("P2", 1), ("P1", 0)):
+        spark.createDataFrame([(name, None, None, None, None, None, False)], product).write.mode("overwrite").parquet(f"{scratch}/shop_products.parquet")
+        assert shop_jobs.orders_unknown_products(spark, scratch).count() == missing
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
 
 
 def test_table_data_never_funnels_into_one_partition(spark, sf):

@@ -143,3 +143,18 @@ def test_landed_batches_rebuild_the_source(spark, scratch):
         rebuilt = current_snapshot(deltas, "id", ["id", "v", "lastmodified", "is_deleted"])
         assert sorted(tuple(r) for r in rebuilt.collect()) == sorted(tuple(r) for r in source.collect())
         assert rebuilt.count() == (12 if name == "orders" else 17)
+
+
+def test_state_folder_lets_the_next_run_land_nothing(spark, sf, scratch):
+    job = lambda: cdc_jobs.cdc_extract_orders(spark, sf, out_root=f"{scratch}/state").count()
+    assert job() > 0
+    assert job() == 0
+
+
+def test_compaction_keeps_rows_and_writes_the_chosen_number_of_files(spark, sf):
+    deltas = read_table(spark, sf, "order_deltas")
+    for files in (1, 2):
+        copy = cdc_jobs.compact_landed_batches(spark, sf, files)
+        assert copy.drop("file").exceptAll(deltas).isEmpty() and copy.count() == deltas.count()
+        counts = copy.groupBy("batch_id").agg(F.count_distinct("file").alias("n"))
+        assert counts.where(F.col("n") > files).isEmpty() and counts.where(F.col("n") == files).count() > 0

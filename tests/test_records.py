@@ -128,3 +128,20 @@ def test_collections_match_python_on_reviews(spark, sf):
         assert r.marks_plus == (None if marks is None else {k: (v + 5 if v is not None else None) for k, v in marks.items()})
         assert r.delivery_score == (marks["delivery"] if marks is not None and "delivery" in marks else 0)
         assert r.even_ratings == (None if s.ratings is None else [x for x in s.ratings if x is not None and x % 2 == 0])
+
+
+def test_catalog_documents_are_parsed_strictly(spark):
+    from sluice.operators.records import catalog_records, price_lookup, priced_records
+
+    # Documents made up for the test: text after the end, a stray element, odd prices, unnamed products.
+    bodies = [
+        '{"products": [{"id": "a", "price": 1}]} tail',
+        '{"products": [7, {"id": "b", "price": "12.50"}]}',
+        '{"products": [{"id": "c", "price": "NaN"}, {"id": "d", "price": "150d"}, {"id": "e", "price": "Infinity"}]}',
+    ]
+    docs = spark.createDataFrame(list(enumerate(bodies)), "doc_id long, body string")
+    found = sorted((r.position, r.p.id if r.p else None) for r in catalog_records(docs).where("doc_id = 1").collect())
+    assert found == [(0, None), (1, "b")]
+    assert catalog_records(docs).where("doc_id = 0").count() == 0
+    assert [(r.doc_id, r.price) for r in priced_records(docs).collect()] == [(1, 12.5)]
+    assert not any(r.conflict for r in price_lookup(docs).collect())

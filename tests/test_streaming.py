@@ -42,6 +42,18 @@ def test_ingest_skips_repeats_and_restarts(spark, scratch):
     assert [(r.line_no, r.reason) for r in read_quarantine(spark, out).collect()] == [(3, "field_count")]
 
 
+def test_a_delivery_may_span_micro_batches(spark, scratch):
+    # Partner lines made up for the test.
+    t = dt.datetime(2024, 3, 5, 10)
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    for hour in (0, 1):
+        for first in (1, 3, 5):
+            rows = [("a.csv", t + dt.timedelta(hours=hour), first + i, f"O{first + i},C,P,2024-03-01 10:00:00,Shipped,1,2.00") for i in (0, 1)]
+            spark.createDataFrame(rows, LINES).coalesce(1).write.mode("append").parquet(landing)
+    ingest_partner_files(spark, landing, out, f"{scratch}/chk", max_files_per_trigger=1)
+    assert sorted(r.line_no for r in read_ingested(spark, out).collect()) == [2, 3, 4, 5, 6]
+
+
 def test_upsert_newest_file_wins(spark, scratch):
     t = dt.datetime(2024, 3, 5, 10)
     landing, table, chk = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/chk"
