@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from sluice.llm.textbytes import in_slices
+
 END_OF_TEXT = 2
 PIECES_PER_GROUP = 200_000
 LONG_SPACE = 20_000
@@ -44,11 +46,12 @@ def byte_pair_encoding(tokenizer_json: str) -> tiktoken.Encoding:
 
 def token_encoder(tokenizer_json: str) -> Callable[[str], list[int]]:
     """Token ids of a text. Texts with endless white space, which the fast encoder can't split, take a slower one."""
-    fast, slow = byte_pair_encoding(tokenizer_json).encode_ordinary, Tokenizer.from_str(tokenizer_json)
-    slow.encode_special_tokens = True
+    fast = byte_pair_encoding(tokenizer_json).encode_ordinary
 
     def encode(text: str) -> list[int]:
         if len(text) > LONG_SPACE and re.search(rf"\s{{{LONG_SPACE}}}", text):
+            slow = Tokenizer.from_str(tokenizer_json)
+            slow.encode_special_tokens = True
             return slow.encode(text, add_special_tokens=False).ids
         return fast(text)
 
@@ -59,7 +62,7 @@ def _pieces(text: Column, tokenizer_json: str, capacity: int) -> Column:
     @F.arrow_udf("array<struct<piece: int, start: long, length: long, ids: binary>>")
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = token_encoder(tokenizer_json)
-        for column in batches:
+        for column in in_slices(batches):
             rows, ends = [], [0]
             for text in column:
                 ids = np.array([*encode(text.as_py() or ""), END_OF_TEXT], "<u4").tobytes()

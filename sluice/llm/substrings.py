@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.storage import stored
-from sluice.llm.textbytes import text_bytes
+from sluice.llm.textbytes import in_slices, text_bytes
 
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 #: Anchors with more different surroundings than this are compared window by window instead of sorted.
 SORTED_AT_MOST = 5000
 SHALLOW_BYTES = 32
@@ -102,7 +102,7 @@ def _anchors(text: Column, length: int) -> Column:
     @F.arrow_udf("array<struct<at: int, anchor: long, around: long>>")
     def find(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         finder = AnchorFinder(length)
-        for column in texts:
+        for column in in_slices(texts):
             data, offsets = text_bytes(column)
             parts = list(finder(data, offsets)) or [(np.zeros(0, np.int64),) * 4]
             number, at, anchor, around = (np.concatenate(x) for x in zip(*parts, strict=True))

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
+TEXTS_AT_ONCE = 500
+
+
+def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Batches cut into slices of few texts, so that what is made from them stays small."""
+    for column in batches:
+        for begin in range(0, len(column), TEXTS_AT_ONCE):
+            yield column.slice(begin, TEXTS_AT_ONCE)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
