@@ -34,7 +34,7 @@ def drop_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -
     A character of which only some bytes remain is cut too.
     """
     cut = substrings.without_repeats(docs)
-    left = F.when(F.col("cut.n_removed") == 0, F.col("text")).otherwise(substrings.readable(F.col("cut.kept")))
+    left = F.coalesce("cut.text", "text")
     left = cut.withColumn("text", left).where((F.col("text") != "") | (F.col("cut.n_removed") == 0))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 

@@ -136,4 +136,5 @@ def identified(model: LanguageModel, text: Column) -> Column:
             ["lang", "score", "ambiguous"],
         )
 
-    return identify(F.when(text.rlike(r"\p{L}"), text))
+    # A filter on the result would run a deterministic function a second time.
+    return identify.asNondeterministic()(F.when(text.rlike(r"\p{L}"), text))

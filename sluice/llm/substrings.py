@@ -324,7 +324,7 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
 def _without(text: Column, spans: Column) -> Column:
     """What is left of a text's bytes once spans are cut out, and how many bytes and runs went."""
 
-    @F.arrow_udf("struct<kept: binary, n_removed: long, n_spans: long>")
+    @F.arrow_udf("struct<kept: binary, n_removed: long, n_spans: long, text: string>")
     def remove(texts: pa.Array, lists: pa.Array) -> pa.Array:
         data, offsets = text_bytes(texts)
         inner = lists.flatten()
@@ -348,17 +348,24 @@ def _without(text: Column, spans: Column) -> Column:
             removed.append(int(gone.sum()))
             runs.append(int((gone[1:] & ~gone[:-1]).sum()))
         return pa.StructArray.from_arrays(
-            [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
-            ["kept", "n_removed", "n_spans"],
+            [
+                pa.array(kept, pa.binary()),
+                pa.array(removed, pa.int64()),
+                pa.array(runs, pa.int64()),
+                pa.array([k.decode("utf-8", "ignore") if n else None for k, n in zip(kept, removed, strict=True)], pa.string()),
+            ],
+            ["kept", "n_removed", "n_spans", "text"],
         )
 
-    return remove(text, spans)
+    # A filter on the result would run a deterministic function a second time.
+    return remove.asNondeterministic()(text, spans)
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200) -> DataFrame:
-    """``docs`` with a column ``cut``: struct<kept, n_removed, n_spans>.
+    """``docs`` with a column ``cut``: struct<kept, n_removed, n_spans, text>.
 
-    ``kept`` holds the remaining bytes of the text. Repeats are judged on the input, so the first
+    ``kept`` holds the remaining bytes of the text. ``text`` has them as text, without those that
+    form no whole character; it is null where nothing was removed. Repeats are judged on the input, so the first
     copy goes as well. Null texts count as empty; repeated rows are copies of each other.
     """
     row = F.xxhash64(F.col(key), F.col(text))
@@ -366,13 +373,3 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     spans = spans.groupBy("doc").agg(F.collect_list(F.struct("begin", "end")).alias("spans_in_row"))
     joined = docs.withColumn("row_hash", row).join(spans.withColumnRenamed("doc", "row_hash"), "row_hash", "left")
     return joined.withColumn("cut", _without(F.col(text), F.col("spans_in_row"))).drop("row_hash", "spans_in_row")
-
-
-def readable(data: Column) -> Column:
-    """Bytes as text, without those that form no whole character."""
-
-    @F.arrow_udf("string")
-    def decode(values: pa.Array) -> pa.Array:
-        return pa.array([None if v is None else v.decode("utf-8", "ignore") for v in values.to_pylist()], pa.string())
-
-    return decode(data)
