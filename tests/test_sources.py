@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from sluice.plans.copy_jobs import copy_dedup
@@ -106,3 +107,28 @@ def test_timestamp_filter_reaches_the_database(spark, scratch):
     plan = newer._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [*IsNotNull(lastmodified), *GreaterThan(lastmodified" in plan
     assert [r.id for r in newer.collect()] == [2]
+
+
+def test_database_extraction_lands_changes_once_and_reports_a_missing_table(spark, scratch):
+    from sluice.plans.extract import MarkStore
+    from sluice.plans.warehouse import extract_from_database
+    from sluice.sources.jdbc import DERBY_DRIVER, derby_url
+
+    url, props = derby_url(scratch), {"driver": DERBY_DRIVER}
+    rows = spark.sql(
+        "select id as item_id, if(id = 3, null, timestamp_seconds(id)) as lastmodified, id = 4 as is_deleted from range(9)"
+    )
+    rows.union(rows.where("item_id = 5")).write.jdbc(url, "items", properties=props)
+
+    def landed(keys, state, parts):
+        store = MarkStore(spark, f"{scratch}/{state}/marks")
+        return extract_from_database(spark, url, keys, '"{}"'.format, store, f"{scratch}/{state}/landing", parts, props)
+
+    want = sorted([0, 1, 2, 4, 5, 5, 6, 7, 8])
+    for parts in (1, 4):
+        got = landed({"items": "item_id"}, f"run{parts}", parts).collect()
+        assert sorted(int(r.record_id) for r in got) == want and {r.batch_id for r in got} == {1}
+    assert landed({"items": "item_id"}, "run4", 4).count() == 0
+    with pytest.raises(RuntimeError, match="missing"):
+        landed({"missing": "item_id", "items": "item_id"}, "half", 2)
+    assert MarkStore(spark, f"{scratch}/half/marks").current("items") == (1, 8_000_000)
