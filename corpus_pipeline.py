@@ -39,9 +39,9 @@ def drop_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
-def mix_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat documents of rarer languages so that languages are spread more evenly; all documents stay."""
-    return mixing.mixed(docs, docs, keep_all=True)
+def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Repeat documents of rarer sources so that sources are spread more evenly; all documents stay."""
+    return mixing.mixed(docs, docs, domain="source", keep_all=True)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ STAGES = [
     ("language identification", identify_languages),
     ("near duplicates", drop_near_duplicates),
     ("repeated strings", drop_repeated_strings),
-    ("language mixture", mix_languages),
+    ("source mixture", mix_sources),
     ("packing", pack_sequences),
 ]
 

@@ -109,10 +109,11 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "scan.*")
 
 
-def document_mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often to use each document so that languages are spread more evenly over the same number of words.
+def document_mixing_rates(spark: SparkSession, data_dir: str, targets: dict[str, float] | None = None) -> DataFrame:
+    """How often to use each document so that sources reach their target weights over the same number of words.
 
-    Returns doc_id, tokens, domain, belief, rate and copies.
+    Without ``targets`` (weights by source) sources are spread more evenly than they are. Returns
+    doc_id, tokens, domain (the source), belief, rate and copies.
     """
     docs = _table(spark, data_dir, "documents")
-    return mixing.mixing_rates(docs, docs)
+    return mixing.mixing_rates(docs, docs, domain="source", targets=targets)

@@ -1,7 +1,7 @@
 """Mixing documents so that domains reach target shares of all words.
 
-A naive Bayes classifier, learned from labelled texts, says how far each document belongs to each
-domain. Projected gradient descent then fits a non-negative rate for every document, how often to
+A document belongs to the domain it states. For documents that state none, a naive Bayes classifier,
+learned from labelled texts, says how far they belong to each. Projected gradient descent then fits a non-negative rate for every document, how often to
 use it, so that the expected words of each domain match the targets in least squares. Only sums per
 domain ever leave the executors. Everything is built-in column expressions.
 """
@@ -99,32 +99,77 @@ def fitted_rates(members: DataFrame, targets: list[float], least: float = 0.0, t
     return rate
 
 
+def stated_or_learned(docs: DataFrame, labelled: DataFrame, key: str, text: str, domain: str) -> tuple[list[str], DataFrame]:
+    """All domains, and of each document its words (``tokens``) and its share in each domain (``shares``).
+
+    Rows that share a key count as one document, which belongs to their domains by their words.
+    """
+    name = F.col(domain).cast("string") if domain in docs.columns else F.lit(None).cast("string")
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), name.alias("name"))
+    unnamed = rows.where("name is null")
+    names = {r[0] for r in rows.where("name is not null").select("name").distinct().collect()}
+    model = DomainModel([], []) if unnamed.isEmpty() else fit_domains(labelled, text, domain)
+    domains = sorted(names | set(model.domains)) or [""]
+    words = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long")
+    sure = [(F.col("name") == k).cast("double").alias(f"share{i}") for i, k in enumerate(domains)]
+    found = rows.where("name is not null").select("key", words.alias("tokens"), *sure)
+    if model.domains:
+        likely = [F.col("shares")[model.domains.index(k)] if k in model.domains else F.lit(0.0) for k in domains]
+        learned = memberships(unnamed, model, "key", "text").select("key", "tokens", *likely)
+    else:
+        learned = unnamed.select("key", words, *[F.lit(1 / len(domains)) for _ in domains])
+    weight = F.greatest(F.col("tokens").cast("double"), F.lit(1e-9))
+    sums = [F.sum(weight * F.col(f"share{i}")).alias(f"share{i}") for i in range(len(domains))]
+    found = found.union(learned).groupBy("key").agg(F.sum("tokens").alias("tokens"), F.sum(weight).alias("weight"), *sums)
+    return domains, found.select("key", "tokens", F.array(*[F.col(f"share{i}") / F.col("weight") for i in range(len(domains))]).alias("shares"))
+
+
+def _wanted(domains: list[str], words: list[float], targets: dict[str, float] | None, evenness: float) -> list[float]:
+    """Share of all words that each domain should have."""
+    total = sum(words) or 1.0
+    if targets is None:
+        wanted = [(w / total) ** (1 - evenness) if w else 0.0 for w in words]
+    else:
+        if min(targets.values(), default=0) < 0 or not sum(targets.values()):
+            raise ValueError("target weights must be 0 or more, and one of them above 0")
+        there = {k for k, w in zip(domains, words, strict=True) if w}
+        if there and (missing := sorted(k for k, t in targets.items() if t and k not in there)):
+            raise ValueError(f"no words to reach the targets of {', '.join(missing)}")
+        wanted = [float(targets.get(k, 0)) for k in domains]
+    return [w / (sum(wanted) or 1.0) for w in wanted]
+
+
 def mixing_rates(
-    docs: DataFrame, labelled: DataFrame, key: str = "doc_id", text: str = "text", domain: str = "lang", evenness: float = 0.3, keep_all: bool = False
+    docs: DataFrame,
+    labelled: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    domain: str = "lang",
+    targets: dict[str, float] | None = None,
+    evenness: float = 0.3,
+    keep_all: bool = False,
 ) -> DataFrame:
     """How often to use each document: key, tokens, domain, belief, rate, copies.
 
-    Each domain's target is its share of all words to the power ``1 - evenness``, made to sum to 1:
+    ``targets`` are weights by domain, in any unit; a domain that is not named gets 0. Without them
+    each domain's target is its share of all words to the power ``1 - evenness``, made to sum to 1:
     0 leaves the mixture as it is, 1 makes all domains equal. The mixture has as many words as
     ``docs``; with ``keep_all`` it has as many more as it takes to use every document at least once.
     ``copies`` is the rate rounded up or down by a hash of the key, so that it is right on average.
-    ``domain`` is the likeliest one and ``belief`` its share. Without labelled texts all rates are 1.
+    ``domain`` is the likeliest one and ``belief`` its share. If no domain is known all rates are 1.
     """
-    model = fit_domains(labelled, text, domain)
-    if not model.domains:
-        model = DomainModel([""], [[0.0]] * BUCKETS)
-    members = stored(memberships(docs, model, key, text), "mixing-members")
-    count = len(model.domains)
-    words = [x or 0.0 for x in members.agg(*[F.sum(F.col("tokens") * F.col("shares")[k]).alias(str(k)) for k in range(count)]).first()]
-    total = sum(words) or 1.0
-    wanted = [(w / total) ** (1 - evenness) if w else 0.0 for w in words]
-    wanted = [w / (sum(wanted) or 1.0) for w in wanted]
+    domains, members = stated_or_learned(docs, labelled, key, text, domain)
+    if domains == [""]:
+        targets = None
+    members = stored(members, "mixing-members")
+    words = [x or 0.0 for x in members.agg(*[F.sum(F.col("tokens") * F.col("shares")[k]).alias(str(k)) for k in range(len(domains))]).first()]
+    wanted, total = _wanted(domains, words, targets, evenness), sum(words) or 1.0
     if keep_all:
         total = max([w / t for w, t in zip(words, wanted, strict=True) if t], default=total)
     rate = fitted_rates(members, [t * total for t in wanted], 1.0 if keep_all else 0.0)
     belief = F.array_max("shares")
     chance = F.pmod(F.xxhash64(F.lit("copies"), "key"), F.lit(1 << 20)) / (1 << 20)
-    rated = members.select("key", "tokens", F.element_at(F.array(*map(F.lit, model.domains)), F.array_position("shares", belief).cast("int")).alias("domain"), belief.alias("belief"), F.when(F.col("tokens") > 0, rate).otherwise(1.0).alias("rate"))
+    rated = members.select("key", "tokens", F.element_at(F.array(*map(F.lit, domains)), F.array_position("shares", belief).cast("int")).alias("domain"), belief.alias("belief"), F.when(F.col("tokens") > 0, rate).otherwise(1.0).alias("rate"))
     return rated.withColumn("copies", F.floor(F.col("rate") + chance)).withColumnRenamed("key", key)
 
 
