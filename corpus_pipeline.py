@@ -16,11 +16,11 @@ from sluice.llm.storage import stored
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told (no text or no letter); name missing languages."""
+    """Drop documents without any letter; name missing languages, if any document tells one to learn from."""
     model = language.fit_languages(docs)
-    found = docs.withColumn("found", language.identified(model, F.col("text"))["lang"])
-    named = F.when(F.col("found") != language.UNDETERMINED, F.coalesce("lang", "found"))
-    return found.where(F.col("found") != language.UNDETERMINED).withColumn("lang", named).select(*docs.columns)
+    found = language.identified(model, F.col("text"))["lang"]
+    named = docs.where(F.col("text").rlike(r"\p{L}")).withColumn("found", found)
+    return named.withColumn("lang", F.coalesce("lang", F.nullif("found", F.lit(language.UNDETERMINED)))).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
