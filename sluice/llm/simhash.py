@@ -173,6 +173,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 
 
 def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Rows of ``docs`` whose key is the least of their component, one for each such key."""
-    kept = near_duplicates(docs, key, text).select(F.col("component_id").alias("kept_key")).distinct()
-    return docs.join(kept, docs[key].eqNullSafe(kept["kept_key"]), "left_semi").dropDuplicates([key])
+    """One row of ``docs`` for each component: that of the least key, then of the least digest of its text.
+
+    Null keys come last. Rows are told apart by key and text, so different texts may share a key.
+    """
+    place = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.md5(F.coalesce(text, F.lit(""))).alias("digest"))
+    placed = docs.withColumn("row_place", place)
+    kept = near_duplicates(placed, "row_place", text).select(F.col("component_id").alias("kept_place")).distinct()
+    return placed.join(kept, F.col("row_place") == F.col("kept_place"), "left_semi").dropDuplicates(["row_place"]).drop("row_place")
