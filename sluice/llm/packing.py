@@ -33,27 +33,27 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 def byte_pair_encoding(tokenizer_json: str) -> tiktoken.Encoding:
     """Encoder with the vocabulary of a byte-level BPE tokenizer file, in which ids follow merge order.
 
-    Special tokens are left out, so their strings in a text are ordinary text.
+    The string of an added token, such as the end of a text, is that one token wherever it stands.
     """
     content = json.loads(tokenizer_json)
-    special = {x["content"] for x in content["added_tokens"]}
+    special = {x["content"]: x["id"] for x in content["added_tokens"]}
     shown = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
     hidden = [b for b in range(256) if b not in shown]
     to_byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
     ranks = {bytes(map(to_byte.__getitem__, k)): i for k, i in content["model"]["vocab"].items() if k not in special}
-    return tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_encoder(tokenizer_json: str) -> Callable[[str], list[int]]:
     """Token ids of a text. Texts with endless white space, which the fast encoder can't split, take a slower one."""
-    fast = byte_pair_encoding(tokenizer_json).encode_ordinary
+    fast = byte_pair_encoding(tokenizer_json)
 
     def encode(text: str) -> list[int]:
         if len(text) > LONG_SPACE and re.search(rf"\s{{{LONG_SPACE}}}", text):
-            slow = Tokenizer.from_str(tokenizer_json)
-            slow.encode_special_tokens = True
-            return slow.encode(text, add_special_tokens=False).ids
-        return fast(text)
+            return Tokenizer.from_str(tokenizer_json).encode(text, add_special_tokens=False).ids
+        if any(token in text for token in fast.special_tokens_set):
+            return fast.encode(text, allowed_special="all")
+        return fast.encode_ordinary(text)
 
     return encode
 
