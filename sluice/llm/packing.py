@@ -165,7 +165,7 @@ def best_fit(histogram: np.ndarray, capacity: int) -> list[tuple[int, tuple[int,
 
 
 def plan_sequences(histogram: np.ndarray, capacity: int) -> list[tuple[int, tuple[int, ...]]]:
-    """Sequences for a histogram of lengths: (number of them, lengths in each), as few as found."""
+    """Sequences for a histogram of lengths: (number of them, lengths in each). Best fit packs only what rounding leaves over."""
     rest, groups = histogram.copy(), []
     rest[capacity] = rest[0] = 0
     patterns = full_patterns(capacity, np.flatnonzero(rest))
@@ -179,8 +179,7 @@ def plan_sequences(histogram: np.ndarray, capacity: int) -> list[tuple[int, tupl
     groups += best_fit(rest, capacity)
     if histogram[capacity]:
         groups.append((int(histogram[capacity]), (capacity,)))
-    plain = best_fit(histogram, capacity)
-    return min(groups, plain, key=lambda plan: sum(n for n, _ in plan))
+    return groups
 
 
 def _places(plan: list[tuple[int, tuple[int, ...]]]) -> np.ndarray:
