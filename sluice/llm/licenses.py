@@ -1,13 +1,18 @@
 """License notices in texts, found by ordered signature rules.
 
-Each rule has a keyword, a pattern and a rank. A text is first tested for any sign of a license;
-then only patterns whose keyword it contains are run. Of overlapping detections, one inside another
+Each rule has a pattern, a rank and two lists of words, signs and keywords; whatever the pattern
+matches holds at least one of each. A text is first tested for the signs of all rules; then only
+patterns are run of which it holds a sign and a keyword. White space and comment marks at the start
+of a line count as one space. Of overlapping detections, one inside another
 goes, and otherwise the one of better rank stays. Everything is built-in column expressions.
 """
 
 from __future__ import annotations
 
 import json
+import re
+from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,73 +29,76 @@ PHRASES = {
 #: Licenses by label: keyword, pattern of the name as written in notices, identifier as in tags.
 #: Patterns see lower-cased text; the more specific license stands before the more general one.
 NAMES = {
-    "agpl-3.0": ("affero", r"(?:gnu )?affero general public license,?(?: \(?agpl\)?)?,? (?:version |v)?3(?:\.0)?", r"agpl-3\.0(?:-only|-or-later|\+)?"),
-    "agpl": ("affero", r"(?:gnu )?affero general public license", r"agpl(?:-1\.0)?"),
-    "lgpl-3.0": ("lesser", r"(?:gnu )?lesser general public license,? (?:version |v)?3(?:\.0)?", r"lgpl-3\.0(?:-only|-or-later|\+)?"),
-    "lgpl-2.1": ("lesser", r"(?:gnu )?lesser general public license,? (?:version |v)?2\.1", r"lgpl-2\.1(?:-only|-or-later|\+)?"),
-    "lgpl": ("general public", r"(?:gnu )?(?:lesser|library) general public license", r"lgpl(?:-2\.0)?"),
-    "gpl-3.0": ("general public", r"(?:gnu )?general public license,?(?: \(?gpl\)?)?,? (?:version |v)?3(?:\.0)?", r"gpl-3\.0(?:-only|-or-later|\+)?"),
-    "gpl-2.0": ("general public", r"(?:gnu )?general public license,?(?: \(?gpl\)?)?,? (?:version |v)?2(?:\.0)?", r"gpl-2\.0(?:-only|-or-later|\+)?"),
-    "gpl": ("general public", r"(?:gnu )?general public license", r"gpl(?:-1\.0)?"),
-    "gfdl": ("documentation", r"(?:gnu )?free documentation license", r"gfdl-1\.[123](?:-only|-or-later)?"),
-    "apache-2.0": ("apache", r"apache(?: software)? license,? (?:version |v)?2(?:\.0)?", r"apache-2\.0"),
-    "apache-1.1": ("apache", r"apache(?: software)? license,? (?:version |v)?1\.1", r"apache-1\.1"),
-    "apache": ("apache", r"apache(?: software)? license", r"apache-1\.0"),
-    "mit-0": ("mit", r"mit[- ]no attribution(?: license)?", r"mit-0"),
-    "mit": ("mit", r"(?:mit|expat)(?:/x11)? license", r"mit"),
-    "x11": ("x11", r"x11 license", r"x11"),
-    "bsd-4-clause": ("bsd", r"(?:4-clause|original) bsd license", r"bsd-4-clause"),
-    "bsd-3-clause": ("bsd", r"(?:3-clause|new|modified|revised) bsd license", r"bsd-3-clause(?:-clear)?"),
-    "bsd-2-clause": ("bsd", r"(?:2-clause|simplified|freebsd) (?:bsd )?license", r"bsd-2-clause(?:-patent)?"),
-    "bsd-0-clause": ("bsd", r"(?:zero-clause|0-clause|free public) bsd license", r"0bsd"),
-    "bsd": ("bsd", r"bsd(?:-style)? license", r"bsd-1-clause"),
-    "isc": ("isc", r"isc license", r"isc"),
-    "zlib": ("zlib", r"zlib(?:/libpng)? license", r"zlib"),
-    "libpng": ("libpng", r"libpng license", r"libpng-2\.0"),
-    "boost": ("boost", r"boost software license", r"bsl-1\.0"),
-    "mpl-2.0": ("mozilla", r"mozilla public license,? (?:version |v)?2(?:\.0)?", r"mpl-2\.0"),
-    "mpl-1.1": ("mozilla", r"mozilla public license,? (?:version |v)?1\.1", r"mpl-1\.1"),
-    "mpl": ("mozilla", r"mozilla public license", r"mpl-1\.0"),
-    "epl-2.0": ("eclipse", r"eclipse public license,? (?:version |v|- v ?)?2(?:\.0)?", r"epl-2\.0"),
-    "epl-1.0": ("eclipse", r"eclipse public license(?:,? (?:version |v|- v ?)?1(?:\.0)?)?", r"epl-1\.0"),
-    "cddl": ("development and distribution", r"common development and distribution license", r"cddl-1\.[01]"),
-    "eupl": ("european union public", r"european union public licen[cs]e", r"eupl-1\.[012]"),
-    "cecill": ("cecill", r"cecill(?:-[bc])? (?:free software )?license", r"cecill(?:-[bc]|-[12]\.[01])?"),
-    "artistic-2.0": ("artistic", r"artistic license,? (?:version |v)?2(?:\.0)?", r"artistic-2\.0"),
-    "artistic": ("artistic", r"(?:clarified )?artistic license", r"artistic-1\.0(?:-perl)?"),
-    "python": ("python", r"(?:psf|python(?: software foundation)?) license", r"(?:psf|python)-2\.0"),
-    "php": ("php", r"php license", r"php-3\.0[1]?"),
-    "ruby": ("ruby", r"ruby license", r"ruby"),
-    "perl": ("perl", r"same terms as perl(?: itself)?", r"perl"),
-    "unlicense": ("unlicense", r"(?:the )?unlicense", r"unlicense"),
-    "wtfpl": ("what the", r"do what the f\S{1,5} you want to public license", r"wtfpl"),
-    "ofl": ("open font", r"(?:sil )?open font license", r"ofl-1\.[01]"),
-    "odbl": ("open database", r"open database license", r"odbl-1\.0"),
-    "odc-by": ("open data commons", r"open data commons attribution license", r"odc-by-1\.0"),
-    "pddl": ("public domain dedication", r"public domain dedication and license", r"pddl-1\.0"),
-    "bsl": ("business source", r"business source license", r"busl-1\.1"),
-    "sspl": ("server side", r"server side public license", r"sspl-1\.0"),
-    "elastic": ("elastic", r"elastic license", r"elastic-2\.0"),
-    "ms-pl": ("microsoft", r"microsoft public license", r"ms-pl"),
-    "ms-rl": ("microsoft", r"microsoft reciprocal license", r"ms-rl"),
-    "upl": ("universal permissive", r"universal permissive license", r"upl-1\.0"),
-    "afl": ("academic free", r"academic free license", r"afl-[123]\.[012]"),
-    "osl": ("open software", r"open software license", r"osl-[123]\.[01]"),
-    "cpl": ("common public", r"common public license", r"cpl-1\.0"),
-    "ncsa": ("ncsa", r"(?:university of illinois/)?ncsa open source license", r"ncsa"),
-    "postgresql": ("postgresql", r"postgresql licen[cs]e", r"postgresql"),
-    "vim": ("vim", r"vim license", r"vim"),
-    "openssl": ("openssl", r"openssl license", r"openssl"),
-    "cc0-1.0": ("cc0", r"(?:creative commons )?cc0(?: 1\.0)?(?: universal)?", r"cc0-1\.0"),
-    "cc-by-nc-nd": ("cc by", r"cc[- ]by-nc-nd(?:[- ][1234]\.[05])?", r"cc-by-nc-nd-[1234]\.[05]"),
-    "cc-by-nc-sa": ("cc by", r"cc[- ]by-nc-sa(?:[- ][1234]\.[05])?", r"cc-by-nc-sa-[1234]\.[05]"),
-    "cc-by-nc": ("cc by", r"cc[- ]by-nc(?:[- ][1234]\.[05])?", r"cc-by-nc-[1234]\.[05]"),
-    "cc-by-nd": ("cc by", r"cc[- ]by-nd(?:[- ][1234]\.[05])?", r"cc-by-nd-[1234]\.[05]"),
-    "cc-by-sa": ("cc by", r"cc[- ]by-sa(?:[- ][1234]\.[05])?", r"cc-by-sa-[1234]\.[05]"),
-    "cc-by": ("cc by", r"cc[- ]by(?:[- ][1234]\.[05])?", r"cc-by-[1234]\.[05]"),
-    "creative-commons": ("creative commons", r"creative commons(?: attribution)?(?:-\w+)* license", r"cc-pddc"),
+    "agpl-3.0": (("affero",), r"(?:gnu )?affero general public license,?(?: \(?agpl\)?)?,? (?:version |v)?3(?:\.0)?", r"agpl-3\.0(?:-only|-or-later|\+)?"),
+    "agpl": (("affero",), r"(?:gnu )?affero general public license", r"agpl(?:-1\.0)?"),
+    "lgpl-3.0": (("lesser",), r"(?:gnu )?lesser general public license,? (?:version |v)?3(?:\.0)?", r"lgpl-3\.0(?:-only|-or-later|\+)?"),
+    "lgpl-2.1": (("lesser",), r"(?:gnu )?lesser general public license,? (?:version |v)?2\.1", r"lgpl-2\.1(?:-only|-or-later|\+)?"),
+    "lgpl": (("general public",), r"(?:gnu )?(?:lesser|library) general public license", r"lgpl(?:-2\.0)?"),
+    "gpl-3.0": (("general public",), r"(?:gnu )?general public license,?(?: \(?gpl\)?)?,? (?:version |v)?3(?:\.0)?", r"gpl-3\.0(?:-only|-or-later|\+)?"),
+    "gpl-2.0": (("general public",), r"(?:gnu )?general public license,?(?: \(?gpl\)?)?,? (?:version |v)?2(?:\.0)?", r"gpl-2\.0(?:-only|-or-later|\+)?"),
+    "gpl": (("general public",), r"(?:gnu )?general public license", r"gpl(?:-1\.0)?"),
+    "gfdl": (("documentation",), r"(?:gnu )?free documentation license", r"gfdl-1\.[123](?:-only|-or-later)?"),
+    "apache-2.0": (("apache",), r"apache(?: software)? license,? (?:version |v)?2(?:\.0)?", r"apache-2\.0"),
+    "apache-1.1": (("apache",), r"apache(?: software)? license,? (?:version |v)?1\.1", r"apache-1\.1"),
+    "apache": (("apache",), r"apache(?: software)? license", r"apache-1\.0"),
+    "mit-0": (("no attribution",), r"mit[- ]no attribution(?: license)?", r"mit-0"),
+    "mit": (("mit", "expat"), r"(?:mit|expat)(?:/x11)? license", r"mit"),
+    "x11": (("x11",), r"x11 license", r"x11"),
+    "bsd-4-clause": (("bsd",), r"(?:4-clause|original) bsd license", r"bsd-4-clause"),
+    "bsd-3-clause": (("bsd",), r"(?:3-clause|new|modified|revised) bsd license", r"bsd-3-clause(?:-clear)?"),
+    "bsd-2-clause": (("2-clause", "simplified", "freebsd"), r"(?:2-clause|simplified|freebsd) (?:bsd )?license", r"bsd-2-clause(?:-patent)?"),
+    "bsd-0-clause": (("bsd",), r"(?:zero-clause|0-clause|free public) bsd license", r"0bsd"),
+    "bsd": (("bsd",), r"bsd(?:-style)? license", r"bsd-1-clause"),
+    "isc": (("isc",), r"isc license", r"isc"),
+    "zlib": (("zlib",), r"zlib(?:/libpng)? license", r"zlib"),
+    "libpng": (("libpng",), r"libpng license", r"libpng-2\.0"),
+    "boost": (("boost",), r"boost software license", r"bsl-1\.0"),
+    "mpl-2.0": (("mozilla",), r"mozilla public license,? (?:version |v)?2(?:\.0)?", r"mpl-2\.0"),
+    "mpl-1.1": (("mozilla",), r"mozilla public license,? (?:version |v)?1\.1", r"mpl-1\.1"),
+    "mpl": (("mozilla",), r"mozilla public license", r"mpl-1\.0"),
+    "epl-2.0": (("eclipse",), r"eclipse public license,? (?:version |v|- v ?)?2(?:\.0)?", r"epl-2\.0"),
+    "epl-1.0": (("eclipse",), r"eclipse public license(?:,? (?:version |v|- v ?)?1(?:\.0)?)?", r"epl-1\.0"),
+    "cddl": (("development and distribution",), r"common development and distribution license", r"cddl-1\.[01]"),
+    "eupl": (("european union public",), r"european union public licen[cs]e", r"eupl-1\.[012]"),
+    "cecill": (("cecill",), r"cecill(?:-[bc])? (?:free software )?license", r"cecill(?:-[bc]|-[12]\.[01])?"),
+    "artistic-2.0": (("artistic",), r"artistic license,? (?:version |v)?2(?:\.0)?", r"artistic-2\.0"),
+    "artistic": (("artistic",), r"(?:clarified )?artistic license", r"artistic-1\.0(?:-perl)?"),
+    "python": (("python", "psf"), r"(?:psf|python(?: software foundation)?) license", r"(?:psf|python)-2\.0"),
+    "php": (("php",), r"php license", r"php-3\.0[1]?"),
+    "ruby": (("ruby",), r"ruby license", r"ruby"),
+    "perl": (("same terms as perl",), r"same terms as perl(?: itself)?", r"perl"),
+    "unlicense": (("unlicen",), r"(?:the )?unlicense", r"unlicense"),
+    "wtfpl": (("what the",), r"do what the f\S{1,5} you want to public license", r"wtfpl"),
+    "ofl": (("open font",), r"(?:sil )?open font license", r"ofl-1\.[01]"),
+    "odbl": (("open database",), r"open database license", r"odbl-1\.0"),
+    "odc-by": (("open data commons",), r"open data commons attribution license", r"odc-by-1\.0"),
+    "pddl": (("public domain dedication",), r"public domain dedication and license", r"pddl-1\.0"),
+    "bsl": (("business source",), r"business source license", r"busl-1\.1"),
+    "sspl": (("server side",), r"server side public license", r"sspl-1\.0"),
+    "elastic": (("elastic",), r"elastic license", r"elastic-2\.0"),
+    "ms-pl": (("microsoft",), r"microsoft public license", r"ms-pl"),
+    "ms-rl": (("microsoft",), r"microsoft reciprocal license", r"ms-rl"),
+    "upl": (("universal permissive",), r"universal permissive license", r"upl-1\.0"),
+    "afl": (("academic free",), r"academic free license", r"afl-[123]\.[012]"),
+    "osl": (("open software",), r"open software license", r"osl-[123]\.[01]"),
+    "cpl": (("common public",), r"common public license", r"cpl-1\.0"),
+    "ncsa": (("ncsa",), r"(?:university of illinois/)?ncsa open source license", r"ncsa"),
+    "postgresql": (("postgresql",), r"postgresql licen[cs]e", r"postgresql"),
+    "vim": (("vim",), r"vim license", r"vim"),
+    "openssl": (("openssl",), r"openssl license", r"openssl"),
+    "cc0-1.0": (("cc0",), r"(?:creative commons )?cc0(?: 1\.0)?(?: universal)?", r"cc0-1\.0"),
+    "cc-by-nc-nd": (("cc by", "cc-by"), r"cc[- ]by[- ]nc[- ]nd(?:[- ][1234]\.[05])?", r"cc-by-nc-nd-[1234]\.[05]"),
+    "cc-by-nc-sa": (("cc by", "cc-by"), r"cc[- ]by[- ]nc[- ]sa(?:[- ][1234]\.[05])?", r"cc-by-nc-sa-[1234]\.[05]"),
+    "cc-by-nc": (("cc by", "cc-by"), r"cc[- ]by[- ]nc(?:[- ][1234]\.[05])?", r"cc-by-nc-[1234]\.[05]"),
+    "cc-by-nd": (("cc by", "cc-by"), r"cc[- ]by[- ]nd(?:[- ][1234]\.[05])?", r"cc-by-nd-[1234]\.[05]"),
+    "cc-by-sa": (("cc by", "cc-by"), r"cc[- ]by[- ]sa(?:[- ][1234]\.[05])?", r"cc-by-sa-[1234]\.[05]"),
+    "cc-by": (("cc by", "cc-by"), r"cc[- ]by(?:[- ][1234]\.[05])?", r"cc-by-[1234]\.[05]"),
+    "creative-commons": (("creative commons",), r"creative commons(?: attribution)?(?:-\w+)* license", r"cc-pddc"),
 }
 
+#: Licenses whose names are signs themselves, as they can do without the word license.
+SPEAKING = {"mit-0", "perl", "cc0-1.0", "cc-by-nc-nd", "cc-by-nc-sa", "cc-by-nc", "cc-by-nd", "cc-by-sa", "cc-by"}
+
 #: Addresses of license texts, by label.
 ADDRESSES = {
     "apache-2.0": r"apache\.org/licenses/license-2\.0",
@@ -112,27 +120,47 @@ ADDRESSES = {
     "cc-by": r"creativecommons\.org/licenses/by/",
 }
 
-#: Ways to name a license: keyword (none: the license's own), pattern around the name, certainty.
-FORMS = (
-    ("licensed under", r"(?:is |are )?(?:dual[- ])?licensed under (?:the )?(?:terms of )?(?:the )?{name}", 0.95),
-    ("released under", r"(?:released|distributed|published|available) under (?:the )?(?:terms of )?(?:the )?{name}", 0.95),
-    ("", r"\b{name}\b", 0.7),
-)
+#: What a license is granted by: each of these before the word under.
+GRANTS = ("licensed", "licenced", "released", "distributed", "published", "available", "provided", "offered")
+UNDER = rf"(?:is |are )?(?:dual[- ])?(?:{'|'.join(GRANTS)}) under (?:the |an? )?(?:terms (?:and conditions )?of )?(?:the |an? )?{{name}}(?!\w)"
+LICENSE = ("licen",)
 
-SIGN = r"(?i)licen[sc]e|spdx|copyleft|creative ?commons|public domain|same terms as|\bcc0\b|\bcc[ -]by|unlicense|opensource\.org|gnu\.org"
 #: Words are runs of ASCII letters and digits and of anything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
-RULE = ("rank", "label", "keyword", "pattern", "certainty")
+#: White space, with marks of comments that begin a line.
+GAP = r"\s+(?:(?:[*#;]+|//+)\s+)*"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def rules() -> list[tuple[int, str, str, str, float]]:
-    """All rules in order: rank, label, keyword, pattern, certainty."""
-    found = [(label, "spdx", rf"spdx-license-identifier: *{tag}(?![\w.+-])", 1.0) for label, (_, _, tag) in NAMES.items()]
-    found += [(label, pattern.split(r"\.")[0], pattern, 0.9) for label, pattern in ADDRESSES.items()]
-    for keyword, form, certainty in FORMS:
-        found += [(k, keyword or own, form.format(name=f"(?:{name})"), certainty) for k, (own, name, _) in NAMES.items()]
-    return [(rank, *rule) for rank, rule in enumerate(found)]
+@dataclass(frozen=True)
+class Rule:
+    label: str
+    signs: tuple[str, ...]
+    keywords: tuple[str, ...]
+    pattern: str
+    certainty: float
+
+
+def rules() -> list[Rule]:
+    """All rules, best rank first."""
+    names = {k: (words, name.replace("license", "licen[sc]e")) for k, (words, name, _) in NAMES.items()}
+    found = [Rule(k, LICENSE, ("spdx",), rf"spdx-license-identifier: *{tag}(?![\w.+-])", 1.0) for k, (_, _, tag) in NAMES.items()]
+    for label, pattern in ADDRESSES.items():
+        host = (pattern.split("/")[0].replace("\\", ""),)
+        found.append(Rule(label, host, host, pattern, 0.9))
+    grants = tuple(f"{x} under" for x in GRANTS)
+    found += [Rule(k, grants, words, UNDER.format(name=f"(?:{name})"), 0.95) for k, (words, name) in names.items()]
+    found += [Rule(k, words if k in SPEAKING else LICENSE, words, rf"\b(?:{name})\b", 0.7) for k, (words, name) in names.items()]
+    return found
+
+
+def any_sign() -> str:
+    """Pattern for the signs of all rules in texts as they are, grouped by first letter so that few are tried at a place."""
+    signs = {sign for rule in rules() for sign in rule.signs}
+    least = sorted(x for x in signs if not any(y in x for y in signs - {x}))
+    groups = groupby(least, key=lambda x: x[0])
+    written = lambda x: re.escape(x[1:]).replace("\\ ", GAP)
+    return f"(?i)(?:{'|'.join(f'{first}(?:{"|".join(map(written, group))})' for first, group in groups)})"
 
 
 def _detections(text: Column, rule: Column) -> Column:
@@ -174,10 +202,21 @@ def _resolved(found: Column) -> Column:
 
 def signatures(text: Column) -> Column:
     """Detections that stand in a lower-cased text."""
-    kind = "array<struct<rank: int, label: string, keyword: string, pattern: string, certainty: double>>"
-    table = F.from_json(F.lit(json.dumps([dict(zip(RULE, rule, strict=True)) for rule in rules()])), kind)
-    hit = F.filter(table, lambda rule: F.contains(text, rule["keyword"]))
-    return bound(F.flatten(F.transform(hit, lambda rule: _detections(text, rule))), _resolved)
+    ranked = rules()
+    lists = list(dict.fromkeys(words for rule in ranked for words in (rule.signs, rule.keywords)))
+    rows = [
+        {"rank": rank, "label": x.label, "sign": lists.index(x.signs), "keyword": lists.index(x.keywords), "pattern": x.pattern, "certainty": x.certainty}
+        for rank, x in enumerate(ranked)
+    ]
+    table = F.from_json(F.lit(json.dumps(rows)), "array<struct<rank: int, label: string, sign: int, keyword: int, pattern: string, certainty: double>>")
+    words = F.from_json(F.lit(json.dumps(lists)), "array<array<string>>")
+
+    def found(plain: Column) -> Column:
+        there = F.transform(words, lambda some: F.exists(some, lambda word: F.contains(plain, word)))
+        hit = bound(there, lambda t: F.filter(table, lambda rule: F.get(t, rule["sign"]) & F.get(t, rule["keyword"])))
+        return F.flatten(F.transform(hit, lambda rule: _detections(plain, rule)))
+
+    return bound(bound(F.regexp_replace(text, F.lit(GAP), F.lit(" ")), found), _resolved)
 
 
 def phrase_places(words: Column) -> Column:
@@ -225,7 +264,7 @@ def license_scan(text: Column) -> Column:
         F.lit(0).cast("long").alias("n_base"), F.lit(None).cast("long").alias("first_word"), F.lit(None).cast("long").alias("last_word"),
         F.lit("").alias("base_labels"), F.lit("").alias("labels"), F.lit(0.0).alias("score"),
     )
-    return F.when(text.rlike(SIGN), bound(F.translate(text, UPPER, LOWER), scan)).otherwise(none)
+    return F.when(text.rlike(any_sign()), bound(F.translate(text, UPPER, LOWER), scan)).otherwise(none)
 
 
 def word_count(text: Column) -> Column:
