@@ -99,6 +99,98 @@ NAMES = {
 #: Licenses whose names are signs themselves, as they can do without the word license.
 SPEAKING = {"mit-0", "perl", "cc0-1.0", "cc-by-nc-nd", "cc-by-nc-sa", "cc-by-nc", "cc-by-nd", "cc-by-sa", "cc-by"}
 
+VERSION = r"(?:,? ?-?(?:version |v\.? ?)?)"
+#: Short names by label: keywords and pattern. They count only beside a word such as license.
+SHORT = {
+    "agpl-3.0": (("agpl",), rf"(?:gnu )?agpl{VERSION}3(?:\.0)?"),
+    "agpl": (("agpl",), r"(?:gnu )?agpl"),
+    "lgpl-3.0": (("lgpl",), rf"(?:gnu )?lgpl{VERSION}3(?:\.0)?"),
+    "lgpl-2.1": (("lgpl",), rf"(?:gnu )?lgpl{VERSION}2\.1"),
+    "lgpl": (("lgpl",), r"(?:gnu )?lgpl"),
+    "gpl-3.0": (("gpl",), rf"(?:gnu )?gpl{VERSION}3(?:\.0)?"),
+    "gpl-2.0": (("gpl",), rf"(?:gnu )?gpl{VERSION}2(?:\.0)?"),
+    "gpl": (("gpl",), r"(?:gnu )?gpl"),
+    "gfdl": (("fdl",), r"(?:gnu |g)fdl"),
+    "apache-2.0": (("apache", "asl"), rf"(?:apache|asl){VERSION}2(?:\.0)?"),
+    "apache-1.1": (("apache",), rf"apache{VERSION}1\.1"),
+    "apache": (("apache",), r"apache"),
+    "mit-0": (("mit-0",), r"mit-0"),
+    "mit": (("mit", "expat"), r"(?:mit|expat)(?:/x11)?"),
+    "x11": (("x11",), r"x11"),
+    "bsd-4-clause": (("bsd",), r"(?:bsd[- ](?:4|four)[- ]clause|(?:4|four)[- ]clause bsd)"),
+    "bsd-3-clause": (("bsd",), r"(?:bsd[- ](?:3|three)[- ]clause|(?:3|three)[- ]clause bsd|(?:new|modified|revised) bsd)"),
+    "bsd-2-clause": (("bsd",), r"(?:bsd[- ](?:2|two)[- ]clause|(?:2|two)[- ]clause bsd|simplified bsd)"),
+    "bsd-0-clause": (("bsd",), r"(?:0bsd|bsd[- ](?:0|zero)[- ]clause)"),
+    "bsd": (("bsd",), r"bsd"),
+    "isc": (("isc",), r"isc"),
+    "zlib": (("zlib",), r"zlib(?:/libpng)?"),
+    "boost": (("boost", "bsl-1.0"), r"(?:boost(?: 1\.0)?|bsl-1\.0)"),
+    "mpl-2.0": (("mpl",), rf"mpl{VERSION}2(?:\.0)?"),
+    "mpl-1.1": (("mpl",), rf"mpl{VERSION}1\.1"),
+    "mpl": (("mpl",), r"mpl"),
+    "epl-2.0": (("epl",), rf"epl{VERSION}2(?:\.0)?"),
+    "epl-1.0": (("epl",), rf"epl(?:{VERSION}1(?:\.0)?)?"),
+    "cddl": (("cddl",), rf"cddl(?:{VERSION}1\.[01])?"),
+    "eupl": (("eupl",), rf"eupl(?:{VERSION}1\.[012])?"),
+    "cecill": (("cecill",), r"cecill(?:-[bc])?"),
+    "artistic-2.0": (("artistic",), rf"artistic{VERSION}2(?:\.0)?"),
+    "python": (("psf",), r"psf"),
+    "wtfpl": (("wtfpl",), r"wtfpl"),
+    "ofl": (("ofl",), rf"(?:sil )?ofl(?:{VERSION}1\.[01])?"),
+    "odbl": (("odbl",), r"odbl"),
+    "bsl": (("busl",), r"busl(?:-1\.1)?"),
+    "sspl": (("sspl",), r"sspl(?:v1)?"),
+    "ms-pl": (("ms-pl",), r"ms-pl"),
+    "ms-rl": (("ms-rl",), r"ms-rl"),
+    "afl": (("afl",), rf"afl(?:{VERSION}[123]\.[012])?"),
+    "osl": (("osl",), rf"osl(?:{VERSION}[123]\.[01])?"),
+    "ncsa": (("ncsa",), r"ncsa"),
+    "cc0-1.0": (("cc0", "cc zero"), r"cc(?:0| zero)"),
+}
+
+#: Typical sentences of notices and license texts: label, words that all matches hold, pattern (none: the words).
+SENTENCES = (
+    ("agpl-3.0", "affero general public license as published by", r"affero general public license as published by the free software foundation[,;:]? (?:either )?version 3"),
+    ("agpl-3.0", "of the gnu affero general public license", r"version 3(?:\.0)? of the gnu affero general public license"),
+    ("lgpl-3.0", "lesser general public license as published by", r"lesser general public license as published by the free software foundation[,;:]? (?:either )?version 3"),
+    ("lgpl-2.1", "lesser general public license as published by", r"lesser general public license as published by the free software foundation[,;:]? (?:either )?version 2\.1"),
+    ("lgpl-3.0", "of the gnu lesser general public license", r"version 3(?:\.0)? of the gnu lesser general public license"),
+    ("lgpl-2.1", "of the gnu lesser general public license", r"version 2\.1 of the gnu lesser general public license"),
+    ("lgpl", "this library is free software", r"this library is free software[;:,] you can redistribute it and/or modify it"),
+    ("gpl-3.0", "gnu general public license as published by", r"gnu general public license as published by the free software foundation[,;:]? (?:either )?version 3"),
+    ("gpl-2.0", "gnu general public license as published by", r"gnu general public license as published by the free software foundation[,;:]? (?:either )?version 2"),
+    ("gpl-3.0", "of the gnu general public license", r"version 3(?:\.0)? of the gnu general public license"),
+    ("gpl-2.0", "of the gnu general public license", r"version 2(?:\.0)? of the gnu general public license"),
+    ("gfdl", "modify this document under the terms of the gnu free documentation", ""),
+    ("apache-2.0", "of the apache", r"version 2(?:\.0)? of the apache(?: software)? license"),
+    ("apache-2.0", "agreed to in writing, software distributed under the license", r"unless required by applicable law or agreed to in writing, software distributed under the license"),
+    ("apache-1.1", "includes software developed by the apache software foundation", ""),
+    ("boost", "free of charge, to any person or organization obtaining", r"permission is hereby granted, free of charge, to any person or organization obtaining"),
+    ("ncsa", "to deal with the software without restriction", ""),
+    ("mit", "permission is hereby granted, free of charge", r"permission is hereby granted, free of charge(?!,? to any person or organization)"),
+    ("x11", "shall not be used in advertising or otherwise to promote the sale", ""),
+    ("bsd-4-clause", "all advertising materials mentioning features or use of this software", ""),
+    ("bsd-3-clause", "be used to endorse or promote products derived from this software", ""),
+    ("bsd", "redistribution and use in source and binary forms", ""),
+    ("isc", "distribute this software for any purpose with or without fee", r"permission to use, copy, modify,? and(?:/or)? distribute this software for any purpose with or without fee"),
+    ("zlib", "this software is provided 'as-is', without any express or implied warranty", ""),
+    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public", ""),
+    ("mpl-2.0", "of the mozilla public license", r"version 2(?:\.0)? of the mozilla public license"),
+    ("epl-2.0", "of the eclipse public license", r"version 2(?:\.0)? of the eclipse public license"),
+    ("unlicense", "this is free and unencumbered software released into the public domain", ""),
+    ("wtfpl", "you just do what the f", r"you just do what the f\S{1,5} you want to"),
+    ("postgresql", "without fee, and without a written agreement is hereby granted", ""),
+    ("python", "psf is making python", r"psf is making python(?: [0-9.]+)? available to licensee"),
+    ("openssl", "includes software developed by the openssl project", ""),
+    ("cc0-1.0", "has waived all copyright and related or neighboring rights", ""),
+    ("cc-by-nc-nd", "creative commons attribution", r"creative commons attribution[- ]non-?commercial[- ]no-?deriv(?:ative)?s"),
+    ("cc-by-nc-sa", "creative commons attribution", r"creative commons attribution[- ]non-?commercial[- ]share[- ]?alike"),
+    ("cc-by-nc", "creative commons attribution", r"creative commons attribution[- ]non-?commercial"),
+    ("cc-by-nd", "creative commons attribution", r"creative commons attribution[- ]no-?deriv(?:ative)?s"),
+    ("cc-by-sa", "creative commons attribution", r"creative commons attribution[- ]share[- ]?alike"),
+    ("cc-by", "creative commons attribution", r"creative commons attribution(?: [1234]\.[05])?(?: international)?"),
+)
+
 #: Addresses of license texts, by label.
 ADDRESSES = {
     "apache-2.0": r"apache\.org/licenses/license-2\.0",
@@ -148,9 +240,13 @@ def rules() -> list[Rule]:
     for label, pattern in ADDRESSES.items():
         host = (pattern.split("/")[0].replace("\\", ""),)
         found.append(Rule(label, host, host, pattern, 0.9))
+    found += [Rule(k, (words,), (words,), pattern or re.escape(words).replace("\\ ", " "), 0.9) for k, words, pattern in SENTENCES]
     grants = tuple(f"{x} under" for x in GRANTS)
-    found += [Rule(k, grants, words, UNDER.format(name=f"(?:{name})"), 0.95) for k, (words, name) in names.items()]
+    for known in (names, SHORT):
+        found += [Rule(k, grants, words, UNDER.format(name=f"(?:{name})"), 0.95) for k, (words, name) in known.items()]
     found += [Rule(k, words if k in SPEAKING else LICENSE, words, rf"\b(?:{name})\b", 0.7) for k, (words, name) in names.items()]
+    found += [Rule(k, LICENSE, words, rf"\b(?:{name})[- ]licen[sc]ed?\b", 0.7) for k, (words, name) in SHORT.items()]
+    found += [Rule(k, LICENSE, words, rf"\blicen[sc]e ?[:=] ?(?:the )?(?:{name})(?!\w)", 0.7) for k, (words, name) in SHORT.items()]
     return found
 
 
