@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import hnsw, kdtree, language, licenses, mixing, packing, quality, simhash, substrings
+from sluice.llm import hnsw, kdtree, language, licenses, merkle, mixing, packing, quality, sharding, simhash, substrings
 from sluice.llm.storage import stored
 
 
@@ -117,3 +118,36 @@ def document_mixing_rates(spark: SparkSession, data_dir: str, targets: dict[str,
     """
     docs = _table(spark, data_dir, "documents")
     return mixing.mixing_rates(docs, docs, domain="source", targets=targets)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents in the order of their ids, cut into 40 shards of nearly equal size.
+
+    Returns doc_id, size (bytes), text_crc32, law (``bytes``: what is kept equal), shard, slot (the
+    place in the shard) and grown_shard (always null, as a shard more moves the cuts of all others).
+    """
+    text = F.col("text")
+    checksum = F.crc32(F.coalesce(text, F.lit("")).cast("binary"))
+    docs = _table(spark, data_dir, "documents").select("doc_id", sharding.text_size(text).alias("size"), checksum.alias("text_crc32"))
+    placed = sharding.balanced_shards(docs, F.col("size"), [F.col("doc_id"), F.col("text_crc32")], 40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle manifest of all documents, one tree per source, tried on texts that were changed.
+
+    Every fifth document, by the checksum of its id, is tested with the letters A-Z of its text
+    lower-cased, the others as they are. Returns doc_id, leaf, subroot, root, proof_sha256, folded_root
+    (what the tested document leads to) and verified (whether that is the root).
+    """
+    docs = _table(spark, data_dir, "documents")
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    leaf = merkle.leaf_digest([F.col(c) for c in (*fields, "text")])
+    changed = merkle.leaf_digest([*map(F.col, fields), lowered])
+    tested = F.when(_fold("doc_id", 5) == 0, changed)
+    leaves = docs.select("doc_id", "source", leaf.alias("leaf"), tested.alias("changed"))
+    proved = merkle.with_proofs(leaves, "source", ["doc_id"])
+    root = merkle.folded(F.coalesce("changed", "leaf"), F.col("proof"))
+    proved = proved.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"), root.alias("folded_root"))
+    return proved.withColumn("verified", F.col("folded_root") == F.col("root"))
