@@ -64,8 +64,9 @@ def _level_links(points: np.ndarray, most: int) -> np.ndarray:
     )
 
 
-def build_graph(ids: np.ndarray, rows: np.ndarray) -> Arrays:
+def build_graph(columns: Arrays) -> Arrays:
     """Index of a shard. Equal vectors share one point, which lists all their ids in order."""
+    ids, rows = columns["vec_id"], columns["vector"]
     distinct, point = np.unique(rows, axis=0, return_inverse=True)
     random = np.random.default_rng(len(ids))
     shuffled = random.permutation(len(distinct))
@@ -74,7 +75,7 @@ def build_graph(ids: np.ndarray, rows: np.ndarray) -> Arrays:
     distinct, point = distinct[shuffled], place[point.ravel()]
     units = (distinct / np.linalg.norm(distinct, axis=1, keepdims=True)).astype(np.float32)
     order = np.lexsort((ids, point))
-    graph = {"ids": ids[order], "ends": np.append(0, np.cumsum(np.bincount(point, minlength=len(distinct)))), "rows": distinct, "units": units}
+    graph = {"ids": ids[order], "marks": columns["mark"][order], "ends": np.append(0, np.cumsum(np.bincount(point, minlength=len(distinct)))), "rows": distinct, "units": units}
     levels = np.floor(-np.log(1 - random.random(len(distinct))) / np.log(LINKS)).astype(int)
     levels[0] = levels.max()
     for level in range(levels.max() + 1):
@@ -114,29 +115,29 @@ def _walk(graph: Arrays, neighbours: list[list[list[int]]], places: list[dict[in
     return [point for _, point in best]
 
 
-def find_nearest(graph: Arrays, block: Arrays, k: int, beam: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def find_nearest(graph: Arrays, block: Arrays, k: int, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per query, the ids and cosines of the up to ``k`` nearest rows found, nearest first."""
     levels = sum(name.startswith("links") for name in graph)
     neighbours = [[[x for x in row if x >= 0] for row in graph[f"links{i}"].tolist()] for i in range(levels)]
     places = [{int(x): i for i, x in enumerate(graph[f"members{i_level}"])} for i_level in range(levels)]
-    width = max(graph["rows"].shape[1], block["rows"].shape[1])
+    width = max(graph["rows"].shape[1], block["vector"].shape[1])
     pad = lambda rows: np.pad(rows, ((0, 0), (0, width - rows.shape[1])))
-    rows, queries = pad(graph["rows"]), pad(block["rows"])
+    rows, queries = pad(graph["rows"]), pad(block["vector"])
     graph = graph | {"units": pad(graph["units"])}
     ids, ends, lengths = graph["ids"], graph["ends"], np.linalg.norm(rows, axis=1)
-    for query, vector in zip(block["ids"].tolist(), queries, strict=True):
+    for query, mark, vector in zip(block["vec_id"], block["mark"], queries, strict=True):
         length = np.linalg.norm(vector)
         points = np.array(_walk(graph, neighbours, places, (vector / length).astype(np.float32), beam))
         cosines = rows[points] @ vector / (lengths[points] * length)
         found, scores = [], []
         for point, cosine in zip(points.tolist(), cosines.tolist(), strict=True):
-            mine = ids[ends[point] : min(ends[point + 1], ends[point] + k + 1)]
-            mine = mine[mine != query]
+            here = slice(ends[point], min(ends[point + 1], ends[point] + k + 1))
+            mine = ids[here][(ids[here] != query) | (graph["marks"][here] != mark)]
             found.append(mine)
             scores.append(np.full(len(mine), cosine))
         found, scores = np.concatenate(found), np.concatenate(scores)
         order = np.lexsort((found, -scores))[:k]
-        yield query, found[order], scores[order]
+        yield found[order], scores[order]
 
 
 def nearest_by_cosine(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_id", vector: str = "embedding", beam: int = 64) -> DataFrame:
@@ -151,4 +152,4 @@ def nearest_by_cosine(vectors: DataFrame, queries: DataFrame, k: int = 5, key: s
         return finite_vectors(rows, key, vector).where(F.exists("vector", lambda x: x != 0))
 
     find = lambda graph, block, reached: find_nearest(graph, block, k, beam)
-    return search(directed(vectors), directed(queries), k, build_graph, find, "double")
+    return search(directed(vectors), directed(queries), k, build_graph, find, "double", learn_first=False)

@@ -8,7 +8,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import hnsw, kdtree, language, licenses, merkle, mixing, packing, quality, sharding, simhash, substrings
+from sluice.llm import hnsw, kdtree, language, licenses, merkle, mixing, negatives, packing, quality, sharding, simhash, substrings
 from sluice.llm.storage import stored
 
 
@@ -151,3 +151,14 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     root = merkle.folded(F.coalesce("changed", "leaf"), F.col("proof"))
     proved = proved.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"), root.alias("folded_root"))
     return proved.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector and five like it, up to five vectors of other labels that score almost as high.
+
+    A seventh of the labels is moved on by one first, so that some near rows carry another label.
+    Returns anchor_id, positive_id, rank, negative_id, positive_score and negative_score.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, data_dir, "embeddings").withColumn("label", moved)
+    return negatives.hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))

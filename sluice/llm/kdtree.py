@@ -19,8 +19,9 @@ from sluice.llm.vectors import Arrays, finite_vectors, search
 LEAF = 128
 
 
-def build_tree(ids: np.ndarray, rows: np.ndarray) -> Arrays:
+def build_tree(columns: Arrays) -> Arrays:
     """Flat tree: node i has children 2i + 1 and 2i + 2, its points lie between ``begin`` and ``end``."""
+    ids, rows = columns["vec_id"], columns["vector"]
     depth = max(int(np.ceil(np.log2(max(len(ids) / LEAF, 1)))), 0)
     count = 2 ** (depth + 1) - 1
     order = np.arange(len(ids))
@@ -39,21 +40,21 @@ def build_tree(ids: np.ndarray, rows: np.ndarray) -> Arrays:
             order[begin[node] : end[node]] = mine[np.argpartition(widest, middle)]
             begin[2 * node + 1], end[2 * node + 1] = begin[node], begin[node] + middle
             begin[2 * node + 2], end[2 * node + 2] = begin[node] + middle, end[node]
-    return {"ids": ids[order], "rows": rows[order], "begin": begin, "end": end, "low": low, "high": high}
+    return {"ids": ids[order], "marks": columns["mark"][order], "rows": rows[order], "begin": begin, "end": end, "low": low, "high": high}
 
 
-def find_largest(tree: Arrays, block: Arrays, reached: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def find_largest(tree: Arrays, block: Arrays, reached: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per query, its up to ``k`` best points that reach the known score, best first."""
-    width = min(tree["rows"].shape[1], block["rows"].shape[1])
-    queries, points = block["rows"][:, :width], tree["rows"][:, :width]
+    width = min(tree["rows"].shape[1], block["vector"].shape[1])
+    queries, points = block["vector"][:, :width], tree["rows"][:, :width]
     low, high, ids = tree["low"][:, :width], tree["high"][:, :width], tree["ids"]
     most = np.abs(queries).max(initial=0) * np.abs(points).max(initial=0) * width
     if most >= 2**53:  # past what doubles hold exactly
         queries, points = queries.astype(np.int64), points.astype(np.int64)
-    bounds = np.maximum(block["rows"][:, :width], 0) @ high.T + np.minimum(block["rows"][:, :width], 0) @ low.T
+    bounds = np.maximum(block["vector"][:, :width], 0) @ high.T + np.minimum(block["vector"][:, :width], 0) @ low.T
     slack = most * 1e-15 * width if most >= 2**53 else 0
     begin, end, count = tree["begin"], tree["end"], len(tree["begin"])
-    for i, query in enumerate(block["ids"]):
+    for i, (query, mark) in enumerate(zip(block["vec_id"], block["mark"], strict=True)):
         best_ids, best, least = np.zeros(0, np.int64), np.zeros(0, points.dtype), reached[i]
         waiting = [(-bounds[i, 0], 0)]
         while waiting:
@@ -67,7 +68,7 @@ def find_largest(tree: Arrays, block: Arrays, reached: np.ndarray, k: int) -> It
                 continue
             mine = slice(begin[node], end[node])
             scores = points[mine] @ queries[i]
-            good = np.flatnonzero((scores >= least) & (ids[mine] != query))
+            good = np.flatnonzero((scores >= least) & ((ids[mine] != query) | (tree["marks"][mine] != mark)))
             if not len(good):
                 continue
             best, best_ids = np.append(best, scores[good]), np.append(best_ids, ids[mine][good])
@@ -75,7 +76,7 @@ def find_largest(tree: Arrays, block: Arrays, reached: np.ndarray, k: int) -> It
             best, best_ids = best[order], best_ids[order]
             if len(best) == k:
                 least = max(least, best[-1])
-        yield int(query), best_ids, best
+        yield best_ids, best
 
 
 def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_id", vector: str = "embedding", scale: int = 64) -> DataFrame:
@@ -91,4 +92,4 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 20, key: s
         return rows.withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale).cast("double")))
 
     find = lambda tree, block, reached: find_largest(tree, block, reached, k)
-    return search(whole(vectors), whole(queries), k, build_tree, find, "long")
+    return search(whole(vectors), whole(queries), k, build_tree, find, "long", learn_first=True)
