@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm import hnsw, kdtree, language, licenses, merkle, mixing, negatives, packing, quality, sharding, simhash, substrings
-from sluice.llm.storage import stored
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -77,7 +76,7 @@ def document_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = packing.token_pieces(_table(spark, data_dir, "documents"), tokenizer)
     pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return packing.packed(stored(pieces, "packing-pieces"))
+    return packing.packed(pieces)
 
 
 def embedding_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +116,7 @@ def document_mixing_rates(spark: SparkSession, data_dir: str, targets: dict[str,
     doc_id, tokens, domain (the source), belief, rate and copies.
     """
     docs = _table(spark, data_dir, "documents")
-    return mixing.mixing_rates(docs, docs, domain="source", targets=targets)
+    return mixing.mixing_rates(docs, docs, targets=targets).drop("stated")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

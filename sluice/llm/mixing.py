@@ -1,9 +1,10 @@
 """Mixing documents so that domains reach target shares of all words.
 
-A document belongs to the domain it states. For documents that state none, a naive Bayes classifier,
-learned from labelled texts, says how far they belong to each. Projected gradient descent then fits a non-negative rate for every document, how often to
-use it, so that the expected words of each domain match the targets in least squares. Only sums per
-domain ever leave the executors. Everything is built-in column expressions.
+A naive Bayes classifier, learned from labelled texts, says how far each document belongs to each
+domain. A stated domain counts as strong evidence beside it, but not as certain. Projected gradient
+descent then fits a non-negative rate for every document, how often to use it, so that the expected
+words of each domain match the targets in least squares. Domains are rows of a table, so there may be
+any number of them. Everything is built-in column expressions.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from sluice.llm.storage import stored
 
 BUCKETS = 8192
+#: Share of a document that its stated domain gets; the text decides on the rest.
+TRUST = 0.9
 
 
 @dataclass(frozen=True)
@@ -36,15 +39,21 @@ def _bucket(word: str) -> Column:
     return F.pmod(F.hash(word), F.lit(BUCKETS))
 
 
-def fit_domains(labelled: DataFrame, text: str = "text", domain: str = "lang", texts_per_domain: int = 2000) -> DomainModel:
-    """Learn from about ``texts_per_domain`` random texts of each domain; rows without a domain are left out."""
-    rows = labelled.where(F.col(domain).isNotNull() & F.col(text).isNotNull())
-    sizes = {r[0]: r[1] for r in rows.groupBy(F.col(domain).cast("string")).count().collect()}
+def fit_domains(
+    labelled: DataFrame, text: str = "text", domain: str = "source", texts_per_domain: int = 2000, most_domains: int = 64
+) -> DomainModel:
+    """Learn from about ``texts_per_domain`` texts of each of the ``most_domains`` commonest domains.
+
+    Texts are chosen by a hash, so the same ones are learned from however the table is stored. Rows
+    without a domain or text are left out.
+    """
+    rows = labelled.where(F.col(domain).isNotNull() & F.col(text).isNotNull()).select(F.col(domain).cast("string").alias("domain"), F.col(text).alias("text"))
+    sizes = dict(rows.groupBy("domain").count().orderBy(F.desc("count"), "domain").limit(most_domains).collect())
     if not sizes:
         return DomainModel([], [])
-    shares = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, texts_per_domain / n))])
-    share = shares[F.col(domain).cast("string")]
-    words = rows.where((F.rand(5) < share) | (share >= 1)).select(F.col(domain).cast("string").alias("domain"), _words(text).alias("word"))
+    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, texts_per_domain / n))])[F.col("domain")]
+    chance = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
+    words = rows.where(chance < share).select("domain", _words("text").alias("word"))
     counts = words.groupBy("domain", _bucket("word").alias("bucket")).count().collect()
     domains = sorted(sizes)
     totals = dict.fromkeys(domains, 0.5 * BUCKETS)
@@ -55,88 +64,86 @@ def fit_domains(labelled: DataFrame, text: str = "text", domain: str = "lang", t
     return DomainModel(domains, [[math.log(n / totals[k]) for n, k in zip(line, domains, strict=True)] for line in table])
 
 
-def memberships(docs: DataFrame, model: DomainModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Words of each document (``tokens``) and its share in each domain (``shares``, an array).
+def memberships(docs: DataFrame, model: DomainModel, key: str = "doc_id", text: str = "text", domain: str = "source") -> DataFrame:
+    """Documents as rows key, name (the stated domain), tokens (words), shares (by the text, in each domain of the model).
 
-    Rows that share a key count as one document. Evidence is divided by the root of its length, so
-    that long texts keep mixed shares. Null and empty texts have no words and equal shares.
+    Rows that share key and domain count as one document. Evidence is divided by the root of its
+    length, so that long texts keep mixed shares. Null and empty texts have no words and equal shares.
     """
     count = len(model.domains)
-    words = docs.select(F.col(key).alias("key"), _words(text).alias("word"))
+    words = docs.select(F.col(key).alias("key"), F.col(domain).cast("string").alias("name"), _words(text).alias("word"))
     there = F.coalesce(F.col("word") != "", F.lit(False))
-    lines = F.from_json(F.lit(json.dumps([[round(w, 5) for w in line] for line in model.weights])), "array<array<double>>")
-    line = F.get(lines, _bucket("word"))
-    sums = [F.sum(F.when(there, line[k])).alias(f"sum{k}") for k in range(count)]
-    found = words.groupBy("key").agg(F.count(F.when(there, 1)).alias("tokens"), *sums)
+    weights = [F.from_json(F.lit(json.dumps([round(line[k], 5) for line in model.weights])), "array<double>") for k in range(count)]
+    sums = [F.sum(F.when(there, F.get(weights[k], _bucket("word")))).alias(f"sum{k}") for k in range(count)]
+    found = words.groupBy("key", "name").agg(F.count(F.when(there, 1)).alias("tokens"), *sums)
     scores = F.array(*[F.coalesce(F.col(f"sum{k}"), F.lit(0.0)) / F.sqrt(F.greatest("tokens", F.lit(1))) for k in range(count)])
-    found = found.select("key", "tokens", scores.alias("scores"))
-    found = found.select("key", "tokens", F.transform("scores", lambda x: F.exp(x - F.array_max("scores"))).alias("scores"))
+    found = found.select("key", "name", "tokens", scores.alias("scores"))
+    found = found.withColumn("scores", F.transform("scores", lambda x: F.exp(x - F.array_max("scores"))))
     total = F.aggregate("scores", F.lit(0.0), lambda a, x: a + x)
-    return found.select("key", "tokens", F.transform("scores", lambda x: x / total).alias("shares"))
-
+    return found.select("key", "name", "tokens", F.transform("scores", lambda x: x / total).alias("shares"))
 
-def fitted_rates(members: DataFrame, targets: list[float], least: float = 0.0, tolerance: float = 1e-3, steps: int = 40) -> Column:
-    """Rate of each document of ``members`` as a column, at least ``least``.
-
-    ``targets`` are words per domain. A step changes a document's rate by the misses of its domains,
-    each relative to the words the domain has; with this scale a step of 1 never overshoots. It ends
-    when no domain misses its target by more than ``tolerance`` of all words, or nothing moves.
-    """
-    domains = range(len(targets))
-    share = [F.col("shares")[k] for k in domains]
-    sums = lambda rate: [F.sum(F.col("tokens") * rate * share[k]).alias(str(k)) for k in domains]
-    has = [max(x or 0.0, 1e-9) for x in members.agg(*sums(F.lit(1.0))).first()]
-    blend = lambda factors: sum((share[k] * factors[k] for k in domains), F.lit(0.0))
-    rate = F.greatest(F.lit(least), blend([t / h for t, h in zip(targets, has, strict=True)]))
-    allowed, before = tolerance * max(sum(targets), 1e-9), math.inf
-    for _ in range(steps):
-        misses = [(x or 0.0) - t for x, t in zip(members.agg(*sums(rate)).first(), targets, strict=True)]
-        worst = max(map(abs, misses))
-        if worst <= allowed or abs(before - worst) < allowed / 100:
-            break
-        before = worst
-        rate = F.greatest(F.lit(least), rate - blend([m / h for m, h in zip(misses, has, strict=True)]))
-    return rate
 
+def _own() -> Column:
+    """Share that a document's stated domain gets beside what the text says."""
+    return F.when(F.col("name").isNotNull(), F.lit(TRUST)).otherwise(0.0)
 
-def stated_or_learned(docs: DataFrame, labelled: DataFrame, key: str, text: str, domain: str) -> tuple[list[str], DataFrame]:
-    """All domains, and of each document its words (``tokens``) and its share in each domain (``shares``).
 
-    Rows that share a key count as one document, which belongs to their domains by their words.
-    """
-    name = F.col(domain).cast("string") if domain in docs.columns else F.lit(None).cast("string")
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), name.alias("name"))
-    unnamed = rows.where("name is null")
-    names = {r[0] for r in rows.where("name is not null").select("name").distinct().collect()}
-    model = DomainModel([], []) if unnamed.isEmpty() else fit_domains(labelled, text, domain)
-    domains = sorted(names | set(model.domains)) or [""]
-    words = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long")
-    sure = [(F.col("name") == k).cast("double").alias(f"share{i}") for i, k in enumerate(domains)]
-    found = rows.where("name is not null").select("key", words.alias("tokens"), *sure)
-    if model.domains:
-        likely = [F.col("shares")[model.domains.index(k)] if k in model.domains else F.lit(0.0) for k in domains]
-        learned = memberships(unnamed, model, "key", "text").select("key", "tokens", *likely)
-    else:
-        learned = unnamed.select("key", words, *[F.lit(1 / len(domains)) for _ in domains])
-    weight = F.greatest(F.col("tokens").cast("double"), F.lit(1e-9))
-    sums = [F.sum(weight * F.col(f"share{i}")).alias(f"share{i}") for i in range(len(domains))]
-    found = found.union(learned).groupBy("key").agg(F.sum("tokens").alias("tokens"), F.sum(weight).alias("weight"), *sums)
-    return domains, found.select("key", "tokens", F.array(*[F.col(f"share{i}") / F.col("weight") for i in range(len(domains))]).alias("shares"))
+def _expected_words(members: DataFrame, model: DomainModel, rate: Column) -> DataFrame:
+    """Expected words of each domain (name, words) if documents are used at ``rate``."""
+    used = F.col("tokens") * rate
+    sums = [F.sum((1 - _own()) * used * F.col("shares")[k]) for k in range(len(model.domains))]
+    parts = members.groupBy("name").agg(F.sum(_own() * used).alias("words"), F.array(*sums).alias("by_text"))
+    parts = stored(parts, "mixing-words")
+    by_text = parts.select(F.inline(F.arrays_zip(F.array(*map(F.lit, model.domains)).alias("name"), F.col("by_text").alias("words"))))
+    stated = parts.where("name is not null").select("name", "words")
+    return stated.union(by_text).groupBy("name").agg(F.sum("words").alias("words"))
 
 
-def _wanted(domains: list[str], words: list[float], targets: dict[str, float] | None, evenness: float) -> list[float]:
-    """Share of all words that each domain should have."""
-    total = sum(words) or 1.0
+def _with_targets(domains: DataFrame, targets: dict[str, float] | None, evenness: float, keep_all: bool) -> DataFrame:
+    """``domains`` (name, words) with a column ``target``: words that each should have."""
     if targets is None:
-        wanted = [(w / total) ** (1 - evenness) if w else 0.0 for w in words]
+        weight = F.when(F.col("words") > 0, F.pow("words", F.lit(1 - evenness))).otherwise(0.0)
     else:
         if min(targets.values(), default=0) < 0 or not sum(targets.values()):
             raise ValueError("target weights must be 0 or more, and one of them above 0")
-        there = {k for k, w in zip(domains, words, strict=True) if w}
-        if there and (missing := sorted(k for k, t in targets.items() if t and k not in there)):
+        named = {r["name"] for r in domains.where(F.col("name").isin(list(targets)) & (F.col("words") > 0)).collect()}
+        if missing := sorted(k for k, t in targets.items() if t and k not in named):
             raise ValueError(f"no words to reach the targets of {', '.join(missing)}")
-        wanted = [float(targets.get(k, 0)) for k in domains]
-    return [w / (sum(wanted) or 1.0) for w in wanted]
+        weight = F.coalesce(F.create_map(*[F.lit(x) for k, t in targets.items() for x in (k, float(t))])[F.col("name")], F.lit(0.0))
+    domains = domains.withColumn("weight", weight)
+    total, weights, most = domains.agg(F.sum("words"), F.sum("weight"), F.max(F.try_divide("words", "weight"))).first()
+    scale = most if keep_all and most else (total or 0.0) / (weights or 1.0)
+    return domains.select("name", "words", (F.col("weight") * scale).alias("target"))
+
+
+def fitted_rates(members: DataFrame, domains: DataFrame, model: DomainModel, least: float = 0.0, tolerance: float = 1e-3, steps: int = 40) -> DataFrame:
+    """``members`` with a column ``rate``, at least ``least``; ``domains`` has columns name, words, target.
+
+    A step changes a document's rate by the misses of its domains, each relative to the words the
+    domain has; with this scale a step never overshoots. It ends when no domain misses its target by
+    more than ``tolerance`` of all words, or nothing moves. Each domain keeps its ``moves``, one for each
+    step, from which documents work out their rates.
+    """
+    scale = F.greatest("words", F.lit(1e-9))
+    domains = stored(domains.withColumn("moves", F.array(-F.col("target") / scale)), "mixing-domains")
+    allowed, before = tolerance * (domains.agg(F.sum("target")).first()[0] or 0.0), math.inf
+    for step in range(steps):
+        of_text = {r["name"]: r["moves"] for r in domains.where(F.col("name").isin(model.domains)).collect()}
+        rate = F.lit(0.0)
+        for i in range(step + 1):
+            text = sum((F.col("shares")[k] * of_text.get(name, [0.0] * (step + 1))[i] for k, name in enumerate(model.domains)), F.lit(0.0))
+            move = _own() * F.coalesce(F.col("moves")[i], F.lit(0.0)) + (1 - _own()) * text
+            rate = F.greatest(F.lit(least), rate - move)
+        rated = members.join(domains.select("name", "moves"), "name", "left").withColumn("rate", rate).drop("moves")
+        now = _expected_words(rated, model, F.col("rate")).withColumnRenamed("words", "now")
+        missed = domains.join(now, "name", "left").withColumn("miss", F.coalesce("now", F.lit(0.0)) - F.col("target"))
+        moved = missed.select("name", "words", "target", F.concat("moves", F.array(F.col("miss") / scale)).alias("moves"), "miss")
+        domains = stored(moved, "mixing-domains")
+        worst = domains.agg(F.max(F.abs("miss"))).first()[0] or 0.0
+        if worst <= allowed or abs(before - worst) < allowed / 100:
+            break
+        before = worst
+    return rated
 
 
 def mixing_rates(
@@ -144,7 +151,7 @@ def mixing_rates(
     labelled: DataFrame,
     key: str = "doc_id",
     text: str = "text",
-    domain: str = "lang",
+    domain: str = "source",
     targets: dict[str, float] | None = None,
     evenness: float = 0.3,
     keep_all: bool = False,
@@ -156,25 +163,29 @@ def mixing_rates(
     0 leaves the mixture as it is, 1 makes all domains equal. The mixture has as many words as
     ``docs``; with ``keep_all`` it has as many more as it takes to use every document at least once.
     ``copies`` is the rate rounded up or down by a hash of the key, so that it is right on average.
-    ``domain`` is the likeliest one and ``belief`` its share. If no domain is known all rates are 1.
+    ``domain`` is the stated one, or else the likeliest, and ``belief`` the document's share in it. If
+    no domain is known all rates are 1, and ``domain`` and ``belief`` are null.
     """
-    domains, members = stated_or_learned(docs, labelled, key, text, domain)
-    if domains == [""]:
-        targets = None
-    members = stored(members, "mixing-members")
-    words = [x or 0.0 for x in members.agg(*[F.sum(F.col("tokens") * F.col("shares")[k]).alias(str(k)) for k in range(len(domains))]).first()]
-    wanted, total = _wanted(domains, words, targets, evenness), sum(words) or 1.0
-    if keep_all:
-        total = max([w / t for w, t in zip(words, wanted, strict=True) if t], default=total)
-    rate = fitted_rates(members, [t * total for t in wanted], 1.0 if keep_all else 0.0)
-    belief = F.array_max("shares")
+    model = fit_domains(labelled, text, domain)
+    members = stored(memberships(docs, model, key, text, domain), "mixing-members")
+    if model.domains:
+        domains = _with_targets(_expected_words(members, model, F.lit(1.0)), targets, evenness, keep_all)
+        rated = fitted_rates(members, domains, model, 1.0 if keep_all else 0.0)
+    else:
+        rated = members.withColumn("rate", F.lit(1.0))
+    names = F.array(*map(F.lit, model.domains)).cast("array<string>")
+    likeliest = F.get(names, F.array_position("shares", F.array_max("shares")).cast("int") - 1)
+    rated = rated.withColumn("domain", F.coalesce("name", likeliest)).withColumn("rate", F.when(F.col("tokens") > 0, F.col("rate")).otherwise(1.0))
+    by_text = F.coalesce(F.get("shares", F.array_position(names, F.col("domain")).cast("int") - 1), F.lit(0.0))
+    belief = F.when(F.col("domain").isNotNull(), _own() + (1 - _own()) * by_text)
     chance = F.pmod(F.xxhash64(F.lit("copies"), "key"), F.lit(1 << 20)) / (1 << 20)
-    rated = members.select("key", "tokens", F.element_at(F.array(*map(F.lit, domains)), F.array_position("shares", belief).cast("int")).alias("domain"), belief.alias("belief"), F.when(F.col("tokens") > 0, rate).otherwise(1.0).alias("rate"))
-    return rated.withColumn("copies", F.floor(F.col("rate") + chance)).withColumnRenamed("key", key)
+    return rated.select(F.col("key").alias(key), "tokens", "domain", belief.alias("belief"), "rate", F.floor(F.col("rate") + chance).alias("copies"), F.col("name").alias("stated"))
 
 
-def mixed(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", **options) -> DataFrame:
+def mixed(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", domain: str = "source", **options) -> DataFrame:
     """``docs`` with every row repeated as often as :func:`mixing_rates` says."""
-    rates = mixing_rates(docs, labelled, key, **options).select(F.col(key).alias("mixed_key"), F.col("copies").alias("mixed_copies"))
-    joined = docs.join(rates, docs[key].eqNullSafe(rates["mixed_key"])).where("mixed_copies > 0")
-    return joined.withColumn("mixed_copies", F.explode(F.sequence(F.lit(1).cast("long"), "mixed_copies"))).select(*[docs[c] for c in docs.columns])
+    rates = mixing_rates(docs, labelled, key, domain=domain, **options).select(F.col(key).alias("key"), "stated", "copies").alias("rates")
+    rows = docs.select(F.struct("*").alias("row")).alias("docs")
+    same = F.col("row")[key].eqNullSafe(F.col("key")) & F.col("row")[domain].cast("string").eqNullSafe(F.col("stated"))
+    joined = rows.join(rates, same).where("copies > 0")
+    return joined.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("row.*")

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from sluice.llm.storage import stored
 from sluice.llm.textbytes import in_slices
 
 END_OF_TEXT = 2
@@ -200,12 +201,15 @@ def _places(plan: list[tuple[int, tuple[int, ...]]]) -> np.ndarray:
 def packed(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """``pieces`` with the sequence each belongs to and its offset there (columns sequence_id, offset).
 
-    ``pieces`` must be a stored table with a column ``length`` from 1 to ``capacity``; it is read
-    twice. Pieces of one length are ranked in groups of bounded size, so a length that very many
-    share is spread over tasks.
+    ``pieces`` has a column ``length`` from 1 to ``capacity``. It is written once with a number for
+    each piece. Places are found from lengths and numbers alone, and meet the other columns in a
+    single join. Pieces of one length are ranked in groups of bounded size, so a length that very
+    many share is spread over tasks. Columns named sequence_id or offset are replaced.
     """
+    numbered = pieces.select(F.struct("*").alias("row"), "length", F.monotonically_increasing_id().alias("number"))
+    numbered = stored(numbered, "packing-pieces")
     histogram = np.zeros(capacity + 1, np.int64)
-    for length, count in pieces.groupBy("length").count().collect():
+    for length, count in numbered.groupBy("length").count().collect():
         histogram[length] = count
     length, rank, sequence, offset = _places(plan_sequences(histogram, capacity))
     runs = length << 44 | rank
@@ -218,14 +222,13 @@ def packed(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
             [pa.array(sequence[run] + (mine - runs[run])), pa.array(offset[run])], ["sequence_id", "offset"]
         )
 
-    names = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     groups = int(histogram.max()) // PIECES_PER_GROUP + 1
-    order = [F.col(c) for c, kind in pieces.dtypes if c in names and kind != "binary" and not kind.startswith("map")]
-    salted = pieces.select(*names, F.pmod(F.xxhash64(*order), F.lit(groups)).alias("pack_group"))
-    sizes = salted.groupBy("length", "pack_group").count()
-    before = Window.partitionBy("length").orderBy("pack_group").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.select("length", "pack_group", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("pack_before"))
-    own = F.row_number().over(Window.partitionBy("length", "pack_group").orderBy(*order)) - 1
-    ranked = salted.withColumn("pack_rank", own).join(sizes, ["length", "pack_group"])
-    found = ranked.withColumn("place", place(F.col("length"), F.col("pack_rank") + F.col("pack_before")))
-    return found.select(*names, "place.sequence_id", "place.offset")
+    narrow = numbered.select("length", "number", F.pmod(F.xxhash64("number"), F.lit(groups)).alias("group"))
+    before = Window.partitionBy("length").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = narrow.groupBy("length", "group").count()
+    sizes = sizes.select("length", "group", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier"))
+    own = F.row_number().over(Window.partitionBy("length", "group").orderBy("number")) - 1
+    ranked = narrow.withColumn("rank", own).join(sizes, ["length", "group"])
+    places = ranked.select("number", place(F.col("length"), F.col("rank") + F.col("earlier")).alias("place"))
+    names = [F.col("row")[c].alias(c) for c in pieces.columns if c.lower() not in ("sequence_id", "offset")]
+    return numbered.join(places, "number").select(*names, "place.sequence_id", "place.offset")

@@ -22,15 +22,19 @@ def text_size(text: Column, overhead: int = 16) -> Column:
     return (F.coalesce(F.octet_length(text), F.lit(0)) + overhead).cast("long")
 
 
-@F.arrow_udf("struct<bytes: long, rows: long>")
-def _before(sizes: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _before(size: Column) -> Column:
     """Bytes and rows that stand before each row in its partition."""
-    total = count = 0
-    for batch in sizes:
-        ends = total + np.cumsum(batch.to_numpy(zero_copy_only=False), dtype=np.int64)
-        rows = np.arange(count, count + len(batch))
-        yield pa.StructArray.from_arrays([pa.array(np.append(total, ends)[: len(batch)]), pa.array(rows)], ["bytes", "rows"])
-        total, count = int(ends[-1]) if len(batch) else total, count + len(batch)
+
+    @F.arrow_udf("struct<bytes: long, rows: long>")
+    def running(sizes: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        total = count = 0
+        for batch in sizes:
+            ends = np.cumsum(np.append(total, batch.to_numpy(zero_copy_only=False)), dtype=np.int64)
+            rows = np.arange(count, count + len(batch))
+            yield pa.StructArray.from_arrays([pa.array(ends[:-1]), pa.array(rows)], ["bytes", "rows"])
+            total, count = int(ends[-1]), count + len(batch)
+
+    return running(size)
 
 
 def _offsets(totals: DataFrame, part: str, *sums: str) -> DataFrame:
@@ -50,7 +54,7 @@ def balanced_shards(rows: DataFrame, size: Column, order_by: Sequence[Column], s
     held = rows.select(F.struct("*").alias("row"), F.coalesce(size, F.lit(0)).cast("long").alias("size"), F.struct(*order_by).alias("order"))
     held = held.withColumn("tie", F.monotonically_increasing_id())
     ranged = held.repartitionByRange("order", "tie").sortWithinPartitions("order", "tie")
-    ranged = ranged.select("row", "size", F.spark_partition_id().alias("part"), _before("size").alias("before"))
+    ranged = ranged.select("row", "size", F.spark_partition_id().alias("part"), _before(F.col("size")).alias("before"))
     ranged = stored(ranged, "shard-ranges")
     totals = stored(ranged.groupBy("part").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")), "shard-totals")
     total = F.lit(max(totals.agg(F.sum("bytes")).first()[0] or 0, 1))

@@ -178,6 +178,7 @@ def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text")
     Null keys come last. Rows are told apart by key and text, so different texts may share a key.
     """
     place = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.md5(F.coalesce(text, F.lit(""))).alias("digest"))
-    placed = docs.withColumn("row_place", place)
-    kept = near_duplicates(placed, "row_place", text).select(F.col("component_id").alias("kept_place")).distinct()
-    return placed.join(kept, F.col("row_place") == F.col("kept_place"), "left_semi").dropDuplicates(["row_place"]).drop("row_place")
+    rows = docs.select(F.struct("*").alias("row"), place.alias("place"))
+    kept = near_duplicates(rows.select("place", F.col("row")[text].alias("text")), "place", "text")
+    kept = kept.select(F.col("component_id").alias("place")).distinct()
+    return rows.join(kept, "place", "left_semi").dropDuplicates(["place"]).select("row.*")

@@ -366,10 +366,11 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
 
     ``kept`` holds the remaining bytes of the text. ``text`` has them as text, without those that
     form no whole character; it is null where nothing was removed. Repeats are judged on the input, so the first
-    copy goes as well. Null texts count as empty; repeated rows are copies of each other.
+    copy goes as well. Null texts count as empty; repeated rows are copies of each other. A column of
+    ``docs`` named cut is replaced.
     """
-    row = F.xxhash64(F.col(key), F.col(text))
-    spans = repeated_spans(docs.select(row.alias("doc"), F.col(text).alias("text")), length)
-    spans = spans.groupBy("doc").agg(F.collect_list(F.struct("begin", "end")).alias("spans_in_row"))
-    joined = docs.withColumn("row_hash", row).join(spans.withColumnRenamed("doc", "row_hash"), "row_hash", "left")
-    return joined.withColumn("cut", _without(F.col(text), F.col("spans_in_row"))).drop("row_hash", "spans_in_row")
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.col(key), F.col(text)).alias("doc"))
+    spans = repeated_spans(rows.select("doc", F.col("row")[text].alias("text")), length)
+    spans = spans.groupBy("doc").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    names = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() != "cut"]
+    return rows.join(spans, "doc", "left").select(*names, _without(F.col("row")[text], F.col("spans")).alias("cut"))

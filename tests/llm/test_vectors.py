@@ -49,3 +49,13 @@ def test_few_or_no_vectors(vectors):
     assert hnsw.nearest_by_cosine(few, few).count() == 6
     assert kdtree.largest_products(table.where("false"), few).count() == 0
     assert hnsw.nearest_by_cosine(few, table.where("false")).count() == 0
+
+
+def test_rows_that_share_an_id_all_count(spark):
+    """Every row but the query's own is a candidate; the same row given twice counts once."""
+    rows = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (20, [2.0, 0.0]), (20, [0.0, 3.0]), (50, [1.0, 0.0]), (51, [4.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = kdtree.largest_products(table, table.where("embedding = array(1.0D, 0.0D) and vec_id = 20")).collect()
+    assert sorted((r["rank"], r.vec_id, r.score) for r in found) == [(1, 51, 16384), (2, 20, 8192), (3, 50, 4096), (4, 20, 0)]
+    near = hnsw.nearest_by_cosine(table, table.where("vec_id = 50")).collect()
+    assert sorted((r["rank"], r.vec_id, round(r.score, 3)) for r in near) == [(1, 20, 1.0), (2, 20, 1.0), (3, 51, 0.97), (4, 20, 0.0)]
