@@ -8,19 +8,25 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm import language, mixing, packing, simhash, substrings
 from sluice.llm.storage import stored
 
 
+def _columns(docs: DataFrame, **changed: Column) -> list[Column]:
+    """The columns of ``docs``, held in a column ``row``, some of them changed."""
+    return [changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns]
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without any letter; name missing languages, if any document tells one to learn from."""
     model = language.fit_languages(docs)
     found = language.identified(model, F.col("text"))["lang"]
-    named = docs.where(F.col("text").rlike(r"\p{L}")).withColumn("found", found)
-    return named.withColumn("lang", F.coalesce("lang", F.nullif("found", F.lit(language.UNDETERMINED)))).select(*docs.columns)
+    rows = docs.where(F.col("text").rlike(r"\p{L}")).select(F.struct("*").alias("row"), found.alias("found"))
+    lang = F.coalesce("row.lang", F.nullif("found", F.lit(language.UNDETERMINED)))
+    return rows.select(*_columns(docs, lang=lang))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,21 +39,21 @@ def drop_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     A character of which only some bytes remain is cut too.
     """
-    cut = substrings.without_repeats(docs)
+    cut = substrings.without_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")))
     left = F.coalesce("cut.text", "text")
-    left = cut.withColumn("text", left).where((F.col("text") != "") | (F.col("cut.n_removed") == 0))
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    left = cut.select("row", left.alias("left"), "cut.n_removed").where((F.col("left") != "") | (F.col("n_removed") == 0))
+    return left.select(*_columns(docs, text=F.col("left"), n_chars=F.length("left").cast("long")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat documents of rarer sources so that sources are spread more evenly; all documents stay."""
-    return mixing.mixed(docs, docs, domain="source", keep_all=True)
+    return mixing.mixed(docs, docs, keep_all=True)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenize all documents and pack them into sequences of 1,024 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.packed(stored(packing.token_pieces(docs, tokenizer), "packing-pieces"))
+    return packing.packed(packing.token_pieces(docs, tokenizer))
 
 
 STAGES = [
