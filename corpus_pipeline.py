@@ -20,8 +20,14 @@ def _columns(docs: DataFrame, **changed: Column) -> list[Column]:
     return [changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns]
 
 
+def _small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of 1,000 rows: the default of 10,000 takes much memory where texts are long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without any letter; name missing languages, if any document tells one to learn from."""
+    _small_batches(spark)
     model = language.fit_languages(docs)
     found = language.identified(model, F.col("text"))["lang"]
     rows = docs.where(F.col("text").rlike(r"\p{L}")).select(F.struct("*").alias("row"), found.alias("found"))
@@ -31,6 +37,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
+    _small_batches(spark)
     return simhash.one_of_each_group(docs)
 
 
@@ -39,6 +46,7 @@ def drop_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     A character of which only some bytes remain is cut too.
     """
+    _small_batches(spark)
     cut = substrings.without_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")))
     left = F.coalesce("cut.text", "text")
     left = cut.select("row", left.alias("left"), "cut.n_removed").where((F.col("left") != "") | (F.col("n_removed") == 0))
@@ -52,6 +60,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenize all documents and pack them into sequences of 1,024 tokens."""
+    _small_batches(spark)
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return packing.packed(packing.token_pieces(docs, tokenizer))
 
