@@ -138,6 +138,18 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
+def list_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """All files below ``path``: full paths by paths relative to it, in order."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    root, found, files = fs.makeQualified(hpath).toString().rstrip("/"), fs.listFiles(hpath, True), {}
+    while found.hasNext():
+        file = found.next().getPath().toString()
+        files[file[len(root) + 1 :]] = file
+    return dict(sorted(files.items()))
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Atomically publish a small text marker (write then rename)."""
     jvm = spark.sparkContext._jvm

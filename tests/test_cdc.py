@@ -22,7 +22,7 @@ def test_first_run_rerun_and_no_change(spark, scratch):
     src = _src(spark, [("a", 1, t, False), ("b", 2, t + dt.timedelta(seconds=1), False), ("c", 3, None, False)])
     store = MarkStore(spark, f"{scratch}/state")
     first = extract(spark, src, "t", store, f"{scratch}/land")
-    assert (first.batch_id, first.rows_landed) == (1, 3)  # no mark: a full load
+    assert (first.batch_id, first.rows_landed) == (1, 2)  # no mark: every row with a time
     again = extract(spark, src, "t", store, f"{scratch}/land")
     assert (again.batch_id, again.rows_landed) == (None, 0)  # nothing new: nothing landed
     assert store.current("t")[0] == 1
@@ -37,6 +37,28 @@ def test_first_run_rerun_and_no_change(spark, scratch):
     assert store.current("t")[1] == int((t + dt.timedelta(seconds=5, microseconds=7)).replace(tzinfo=dt.timezone.utc).timestamp() * 1e6)
 
 
+def test_rows_that_change_between_two_reads_are_landed_next_time(spark, scratch):
+    """One part is read before a and b change, the other one after."""
+    at = [dt.datetime(2024, 1, 1, 0, 0, s, tzinfo=dt.timezone.utc) for s in range(6)]
+    before = _src(spark, [("a", 1, at[1], False), ("b", 1, at[2], False)])
+    after = _src(spark, [("a", 2, at[4], False), ("b", 2, at[5], False)])
+    store = MarkStore(spark, f"{scratch}/state")
+    torn = before.where("id = 'a'").union(after.where("id = 'b'"))
+    first = extract(spark, torn, "t", store, f"{scratch}/land", newest=lambda: int(at[2].timestamp() * 1e6))
+    assert [r.id for r in read_landed(spark, first.path, SRC).collect()] == ["a"]
+    second = extract(spark, after, "t", store, f"{scratch}/land")
+    assert sorted((r.id, r.v) for r in read_landed(spark, second.path, SRC).collect()) == [("a", 2), ("b", 2)]
+
+
+def test_rows_of_an_unfinished_second_wait(spark, scratch):
+    at = [dt.datetime(2024, 1, 1, 0, 0, s, tzinfo=dt.timezone.utc) for s in range(3)]
+    rows = _src(spark, [("a", 1, at[0], False), ("b", 1, at[1], False)])
+    store = MarkStore(spark, f"{scratch}/state")
+    assert extract(spark, rows, "t", store, f"{scratch}/land", before=at[1]).rows_landed == 1
+    more = rows.union(_src(spark, [("c", 1, at[1], False)]))
+    assert extract(spark, more, "t", store, f"{scratch}/land", before=at[2]).rows_landed == 2
+
+
 def test_row_at_mark_is_not_read_and_mark_never_moves_back(spark, scratch):
     t = dt.datetime(2024, 1, 1)
     store = MarkStore(spark, f"{scratch}/state")
@@ -151,10 +173,13 @@ def test_state_folder_lets_the_next_run_land_nothing(spark, sf, scratch):
     assert job() == 0
 
 
-def test_compaction_keeps_rows_and_writes_the_chosen_number_of_files(spark, sf):
+def test_compaction_keeps_rows_and_writes_the_chosen_number_of_files(spark, sf, scratch):
     deltas = read_table(spark, sf, "order_deltas")
     for files in (1, 2):
         copy = cdc_jobs.compact_landed_batches(spark, sf, files)
         assert copy.drop("file").exceptAll(deltas).isEmpty() and copy.count() == deltas.count()
         counts = copy.groupBy("batch_id").agg(F.count_distinct("file").alias("n"))
-        assert counts.where(F.col("n") > files).isEmpty() and counts.where(F.col("n") == files).count() > 0
+        assert {r.n for r in counts.collect()} == {files}
+    for _ in range(2):
+        copy = cdc_jobs.compact_landed_batches(spark, sf, 3, out=f"{scratch}/copy")
+        assert spark.read.parquet(f"{scratch}/copy").count() == deltas.count() == copy.count()

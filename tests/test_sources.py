@@ -4,11 +4,14 @@ import math
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sluice.plans.copy_jobs import copy_dedup
 from sluice.plans.warehouse import append_rows, load_csv_to_table, read_table_parallel
-from sluice.sources.files import read_csv, read_json_records, write_csv
+from sluice.sources import jdbc
+from sluice.sources.files import CSV_LOSSLESS, read_csv, read_json_records, write_csv
 from sluice.sources.jdbc import DERBY_DRIVER, derby_url, hash_split_predicates, read_jdbc, read_jdbc_hashed, write_jdbc
+from sluice.sources.layouts import missing_columns, read_layouts
 
 DERBY = {"driver": DERBY_DRIVER}
 PEOPLE = "id bigint, name string, note string, salary double"
@@ -132,3 +135,44 @@ def test_database_extraction_lands_changes_once_and_reports_a_missing_table(spar
     with pytest.raises(RuntimeError, match="missing"):
         landed({"missing": "item_id", "items": "item_id"}, "half", 2)
     assert MarkStore(spark, f"{scratch}/half/marks").current("items") == (1, 8_000_000)
+
+
+def test_repeated_write_tasks_add_no_row_twice(spark, scratch, monkeypatch):
+    """Every staged row is written a second time, as a task does that is repeated after its commit."""
+    url = derby_url(scratch)
+    staged = jdbc.materialize
+    monkeypatch.setattr(jdbc, "materialize", lambda df: Repeated(staged(df)))
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "id int, name string")
+    for mode, count in (("overwrite", 3), ("append", 6), ("overwrite", 3)):
+        write_jdbc(rows, url, "ONCE", mode=mode, properties=DERBY)
+        assert read_jdbc(spark, url, "ONCE", DERBY).count() == count
+    back = read_jdbc(spark, url, "ONCE", DERBY)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
+    assert back.columns == ["id", "name"]
+
+
+class Repeated:
+    """A frame whose rows are written twice but counted once."""
+
+    def __init__(self, df):
+        self.df = df
+
+    def withColumn(self, name, value):
+        twice = self.df.union(self.df).withColumn(name, value)
+        twice.count = self.df.count
+        return twice
+
+
+def test_files_of_several_layouts_are_one_table(spark, scratch):
+    """Columns that moved, came later or are unknown, with made-up texts that are hard to parse."""
+    schema = StructType.fromDDL("id string, note string, gone boolean, batch_id bigint")
+    old = [("a", 'x, "y"\nz', 1), ("b", "", 1), ("c", None, 1), ("c", None, 1)]
+    new = [("d", True, " pad ", "?", 2), ("e", None, "\\N?", "?", 2)]
+    write = lambda df: df.write.mode("append").options(**CSV_LOSSLESS).partitionBy("batch_id").csv(f"{scratch}/land")
+    write(spark.createDataFrame(old, "id string, note string, batch_id bigint"))
+    write(spark.createDataFrame(new, "id string, gone boolean, note string, extra string, batch_id bigint"))
+    found = read_layouts(spark, f"{scratch}/land", schema)
+    want = [(a, b, None, n) for a, b, n in old] + [(a, b, g, n) for a, g, b, _, n in new]
+    assert found.schema == schema and sorted(map(tuple, found.collect()), key=str) == sorted(want, key=str)
+    report = missing_columns(spark, f"{scratch}/land", schema.names).select("folder", "missing").collect()
+    assert [tuple(r) for r in report] == [("batch_id=1", ["gone"])]
