@@ -128,16 +128,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub folders of ``path`` (empty when it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
-
-
 def list_files(spark: SparkSession, path: str) -> dict[str, str]:
     """All files below ``path``: full paths by paths relative to it, in order."""
     jvm = spark.sparkContext._jvm
@@ -150,29 +140,12 @@ def list_files(spark: SparkSession, path: str) -> dict[str, str]:
     return dict(sorted(files.items()))
 
 
-def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Atomically publish a small text marker (write then rename)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    final = jvm.org.apache.hadoop.fs.Path(path)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    fs = final.getFileSystem(conf)
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if fs.exists(final):
-        fs.delete(final, False)
-    fs.rename(tmp, final)
-
-
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    """The first line of a marker file, or None when it does not exist."""
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file, or None if it is empty."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(conf)
-    if not fs.exists(hpath):
-        return None
     stream = fs.open(hpath)
     reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
     line = reader.readLine()

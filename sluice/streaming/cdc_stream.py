@@ -36,9 +36,9 @@ DELTA_COLUMNS = [
 ORDER_COLUMNS = DELTA_COLUMNS[:-1]
 
 
-def snapshot_table(spark: SparkSession, snapshot_dir: str, compact_every: int = 8, key: str = "order_id") -> KeyedTable:
-    """The merged-on-read table behind the orders snapshot (tombstones kept)."""
-    return KeyedTable(spark, snapshot_dir, key, ["lastmodified", "batch_id"], DELTA_SCHEMA, DELTA_COLUMNS, compact_every)
+def snapshot_table(spark: SparkSession, snapshot_dir: str, key: str = "order_id") -> KeyedTable:
+    """The table behind the orders snapshot (tombstones kept)."""
+    return KeyedTable(spark, snapshot_dir, key, ["lastmodified", "batch_id"], DELTA_SCHEMA, DELTA_COLUMNS)
 
 
 def maintain_snapshot(
@@ -47,14 +47,13 @@ def maintain_snapshot(
     snapshot_dir: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    compact_every: int = 8,
 ) -> None:
     """Apply every landed batch not yet applied (``availableNow``), then stop."""
     reader = spark.readStream.schema(DELTA_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(deltas_dir)
-    table = snapshot_table(spark, snapshot_dir, compact_every)
+    table = snapshot_table(spark, snapshot_dir)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         table.apply(batch, batch_id)

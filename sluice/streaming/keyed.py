@@ -1,23 +1,19 @@
-"""A keyed table kept current by micro-batches, merged on read.
+"""A keyed table fed by micro-batches.
 
-Each micro-batch writes only its own newest row per key to ``log/epoch=<id>``
-and then publishes ``<id>`` in the ``_CURRENT`` marker, so a batch costs work
-in proportion to its size, not to the table. Every ``compact_every`` batches
-the log is folded into a new ``base/v=<id>`` and published in ``_BASE``.
-Readers take the newest row per key over the published base and the log
-epochs after it, up to ``_CURRENT``; anything beyond (a batch that stopped
-before publishing) is ignored and rewritten by the replay. "Newest" is a
-grouped ``max`` over ``(order columns, other columns)``, combined map-side.
+Each micro-batch writes its own newest row per key as plain Parquet under ``epoch=<batch id>``, so it
+costs work in proportion to its size, and a replayed batch replaces what it wrote before. Readers take
+the newest row per key over all batches: a grouped ``max``, combined map-side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.runtime import list_dirs, read_marker, write_marker
+from sluice.runtime import path_exists
 
 
 def newest_per_key(rows: DataFrame, key: str, order_by: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -27,72 +23,27 @@ def newest_per_key(rows: DataFrame, key: str, order_by: Sequence[str], columns:
     return best.select(*[F.col(key) if c == key else F.col(f"_w.{c}").alias(c) for c in columns])
 
 
+@dataclass
 class KeyedTable:
-    """A keyed table merged on read from per-batch logs and periodic bases (see the module notes)."""
+    """The newest row of every key among the batches below ``path``."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: str,
-        order_by: Sequence[str],
-        schema: str,
-        columns: Sequence[str],
-        compact_every: int = 8,
-    ):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.key = key
-        self.order_by = list(order_by)
-        self.schema = schema
-        self.columns = list(columns)
-        self.compact_every = compact_every
+    spark: SparkSession
+    path: str
+    key: str
+    order_by: Sequence[str]
+    schema: str
+    columns: Sequence[str]
 
-    def _marker(self, name: str) -> int | None:
-        text = read_marker(self.spark, f"{self.path}/{name}")
-        return int(text) if text is not None else None
-
-    def _log_epochs(self, after: int | None, upto: int) -> list[int]:
-        epochs = [int(d.split("=", 1)[1]) for d in list_dirs(self.spark, f"{self.path}/log") if d.startswith("epoch=")]
-        return sorted(e for e in epochs if (after is None or e > after) and e <= upto)
-
-    def view(self, upto: int | None) -> DataFrame:
-        """The table as of batch ``upto`` (None: empty)."""
-        return self._view(upto)
+    def apply(self, rows: DataFrame, batch_id: int) -> None:
+        """Add one micro-batch."""
+        newest = newest_per_key(rows, self.key, self.order_by, self.columns)
+        newest.write.mode("overwrite").parquet(f"{self.path}/epoch={batch_id}")
 
-    def _view(self, upto: int | None) -> DataFrame:
-        if upto is None:
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current table, or the table as it was before the batch ``before``."""
+        if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema).select(*self.columns)
-        base = self._marker("_BASE")
-        if base is not None and base > upto:
-            base = None
-        paths = [f"{self.path}/base/v={base}"] if base is not None else []
-        paths += [f"{self.path}/log/epoch={e}" for e in self._log_epochs(base, upto)]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema).select(*self.columns)
-        rows = self.spark.read.schema(self.schema).parquet(*paths).select(*self.columns)
+        rows = self.spark.read.schema(f"{self.schema}, epoch bigint").parquet(self.path)
+        if before is not None:
+            rows = rows.where(F.col("epoch") < before)
         return newest_per_key(rows, self.key, self.order_by, self.columns)
-
-    def read(self) -> DataFrame:
-        """The current table: newest row per key up to the last published batch."""
-        return self._view(self._marker("_CURRENT"))
-
-    def apply(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch; replaying the same ``batch_id`` gives the same result."""
-        winners = newest_per_key(rows.select(*self.columns), self.key, self.order_by, self.columns)
-        winners.write.mode("overwrite").parquet(f"{self.path}/log/epoch={batch_id}")
-        if (batch_id + 1) % self.compact_every == 0:
-            self.compact(batch_id)
-        write_marker(self.spark, f"{self.path}/_CURRENT", str(batch_id))
-
-    def compact(self, upto: int) -> None:
-        """Fold the base and the log up to ``upto`` into ``base/v=<upto>`` and publish it.
-
-        A replay after the base was published skips it (the base is never
-        rewritten from itself).
-        """
-        base = self._marker("_BASE")
-        if base is not None and base >= upto:
-            return
-        self._view(upto).write.mode("overwrite").parquet(f"{self.path}/base/v={upto}")
-        write_marker(self.spark, f"{self.path}/_BASE", str(upto))

@@ -87,7 +87,7 @@ def new_deliveries(spark: SparkSession, batch: DataFrame, processed: KeyedTable,
     batch does not mistake its own files for old ones.
     """
     names = batch.select("file_name").distinct()
-    before = processed.view(batch_id - 1 if batch_id > 0 else None)
+    before = processed.read(before=batch_id)
     seen = names.join(before, "file_name").select("file_name", F.col("arrived_at").alias("_first"))
     known = join_checked(batch, seen, "file_name", "left")
     return first_deliveries(known.where("_first IS NULL OR arrived_at = _first").drop("_first"))
@@ -162,7 +162,7 @@ UPSERT_SCHEMA_COLUMNS = [
 ]
 
 
-def partner_orders_table(spark: SparkSession, table_dir: str, compact_every: int = 8) -> KeyedTable:
+def partner_orders_table(spark: SparkSession, table_dir: str) -> KeyedTable:
     """The upserted orders: newest by (arrival, file name, line number) per order id."""
     return KeyedTable(
         spark,
@@ -171,7 +171,6 @@ def partner_orders_table(spark: SparkSession, table_dir: str, compact_every: int
         ["arrived_at", "file_name", "line_no"],
         UPSERT_SCHEMA,
         UPSERT_SCHEMA_COLUMNS,
-        compact_every,
     )
 
 
@@ -181,7 +180,6 @@ def upsert_partner_orders(
     table_dir: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    compact_every: int = 8,
 ) -> None:
     """Merge parsed order lines into a table keyed by order id; newest file wins.
 
@@ -190,7 +188,7 @@ def upsert_partner_orders(
     names are kept as in ``ingest_partner_files``.
     """
     processed = processed_files(spark, table_dir)
-    table = partner_orders_table(spark, table_dir, compact_every)
+    table = partner_orders_table(spark, table_dir)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = new_deliveries(spark, batch, processed, batch_id).persist()

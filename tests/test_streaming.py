@@ -107,11 +107,12 @@ def test_new_files_are_processed_once(spark, scratch):
     assert sorted(tuple(r) for r in spark.read.parquet(dst).collect()) == [(1, "X"), (2, "Y"), (3, "Z")]
 
 
-def test_keyed_table_compaction_and_replay(spark, scratch):
+def test_keyed_table_after_replays(spark, scratch):
     from sluice.streaming.keyed import KeyedTable
 
     schema = "k string, t int, v string"
-    table = KeyedTable(spark, f"{scratch}/kt", "k", ["t"], schema, ["k", "t", "v"], compact_every=2)
+    table = KeyedTable(spark, f"{scratch}/kt", "k", ["t"], schema, ["k", "t", "v"])
+    assert table.read().count() == 0
     batches = [[("a", 1, "x"), ("b", 1, "x")], [("a", 3, "y")], [("a", 2, "late"), ("c", 1, "z")], [("b", 5, "w")]]
     for i, rows in enumerate(batches):
         table.apply(spark.createDataFrame(rows, schema), i)
@@ -119,6 +120,7 @@ def test_keyed_table_compaction_and_replay(spark, scratch):
     table.apply(spark.createDataFrame(batches[1], schema), 1)
     table.apply(spark.createDataFrame(batches[3], schema), 3)
     assert sorted(tuple(r) for r in table.read().collect()) == [("a", 3, "y"), ("b", 5, "w"), ("c", 1, "z")]
+    assert sorted(tuple(r) for r in table.read(before=1).collect()) == [("a", 1, "x"), ("b", 1, "x")]
 
 
 def test_ingest_raw_partner_files(spark, scratch):
