@@ -41,7 +41,7 @@ from sluice.operators.shop import (
     stock_value,
 )
 from sluice.runtime import join_checked, run_dir
-from sluice.sources.files import read_parquet, read_table, write_parquet
+from sluice.sources.files import read_parquet, read_table, write_json_lines, write_parquet
 
 ORDER_COLUMNS = [
     "order_id",
@@ -209,9 +209,16 @@ def insert_rows_with_report(spark: SparkSession, data_dir: str):
     return insert_statements(base, [("A", stmt_a), ("B", stmt_b)], "order_id")
 
 
-def insert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders table after inserting the June orders and the last landed batch as two statements."""
-    table, _ = insert_rows_with_report(spark, data_dir)
+def insert_rows(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """The orders table after inserting the June orders and the last landed batch as two statements.
+
+    What became of each statement is written to ``report_dir`` (or a new folder) as JSON lines: name,
+    accepted, violation, example_key.
+    """
+    table, results = insert_rows_with_report(spark, data_dir)
+    rows = [(r.name, r.accepted, r.violation, r.example_key) for r in results]
+    report = spark.createDataFrame(rows, "name string, accepted boolean, violation string, example_key string")
+    write_json_lines(report, report_dir or run_dir(spark, "insert_rows_report"))
     return table
 
 
@@ -225,9 +232,13 @@ def load_customers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     )
 
 
-def insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offered customers accepted by an INSERT IGNORE load with unique id and email."""
-    accepted, _ = load_customers(spark, data_dir)
+def insert_ignore(spark: SparkSession, data_dir: str, rejected_dir: str | None = None) -> DataFrame:
+    """Offered customers accepted by an INSERT IGNORE load with unique id and email.
+
+    The rejected ones are written to ``rejected_dir`` (or a new folder) with their ``reason``.
+    """
+    accepted, rejected = load_customers(spark, data_dir)
+    write_parquet(rejected, rejected_dir or run_dir(spark, "insert_ignore_rejected"))
     return accepted
 
 

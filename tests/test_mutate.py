@@ -212,3 +212,16 @@ def test_insert_statements_reject_whole_statements(spark):
         ("after", False, "duplicate_key", "O4"),
     ]
     assert sorted(tuple(r) for r in out.collect()) == [("O1", 1, "base"), ("O2", 2, "base"), ("O3", 3, "good"), ("O4", 4, "good")]
+
+
+def test_loads_report_what_they_rejected(spark, sf, scratch):
+    from sluice.plans import shop_jobs
+    from sluice.sources.files import read_table
+
+    offered, accepted = read_table(spark, sf, "shop_customers"), shop_jobs.insert_ignore(spark, sf, f"{scratch}/rejected")
+    rejected = spark.read.parquet(f"{scratch}/rejected")
+    assert accepted.count() + rejected.count() == offered.count()
+    assert {r.reason for r in rejected.select("reason").distinct().collect()} <= {"null_required", "duplicate_customer_id", "duplicate_email"}
+    shop_jobs.insert_rows(spark, sf, f"{scratch}/report")
+    report = {r.name: r.accepted for r in spark.read.json(f"{scratch}/report").collect()}
+    assert set(report) == {"A", "B"} and not report["B"]
