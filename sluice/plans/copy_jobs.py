@@ -17,14 +17,16 @@ def copy_dedup(
     mode: str = "overwrite",
     source_options: dict | None = None,
     sink_options: dict | None = None,
+    split_above: int | None = None,
 ) -> DataFrame:
     """Read ``source_uri`` in ``source_format``, drop repeated rows, write ``sink_format``.
 
     Rows equal in every column (nulls included) become one; text is kept
     exactly. The dedup is one shuffle with a partial step per input
-    partition. Returns the written copy read back.
+    partition. ``split_above`` shares large CSV files among tasks (see
+    :func:`sluice.sources.files.read_csv`). Returns the written copy read back.
     """
-    src = read_format(spark, source_uri, source_format, **(source_options or {}))
+    src = read_format(spark, source_uri, source_format, split_above=split_above, **(source_options or {}))
     write_format(dedup_rows(src), sink_uri, sink_format, mode, **(sink_options or {}))
     return read_format(spark, sink_uri, sink_format, **(sink_options or {}))
 

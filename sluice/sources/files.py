@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sluice.sources.blocks import holds_larger, read_csv_blocks
+
 # Options shared by the CSV writer and reader for a lossless round trip.
 CSV_LOSSLESS = {
     "header": "true",
@@ -33,16 +35,27 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    multi_line: bool = True,
+    split_above: int | None = None,
+) -> DataFrame:
     """Read CSV with a header row, a file or a directory.
 
     With ``multi_line`` a quoted field may hold line breaks, and each file is
     read by one task. Switch it off for files known to have none: Spark then
-    splits large files.
+    splits large files. With ``split_above``, several tasks share the files if
+    any has more bytes than that, line breaks in fields or not. This needs
+    quotes that enclose whole fields, as :func:`write_csv` sets them, and no
+    columns in folder names.
 
     Without ``schema`` the column types are inferred, which costs one extra
     pass over the data; pass the schema whenever it is known.
     """
+    if multi_line and split_above is not None and holds_larger(spark, path, split_above):
+        return read_csv_blocks(spark, path, schema, CSV_LOSSLESS)
     reader = spark.read.options(**CSV_LOSSLESS).option("multiLine", str(multi_line).lower())
     if schema is None:
         reader = reader.option("inferSchema", "true")
@@ -56,9 +69,16 @@ def read_format(
     uri: str,
     file_format: str = "csv",
     schema: StructType | str | None = None,
+    split_above: int | None = None,
     **options,
 ) -> DataFrame:
-    """Read any format at any filesystem URI; CSV gets a header and inferred types."""
+    """Read any format at any filesystem URI; CSV gets a header and inferred types.
+
+    ``split_above`` shares large CSV files among tasks, as in :func:`read_csv`; with ``options`` of
+    their own they are read whole.
+    """
+    if file_format == "csv" and not options:
+        return read_csv(spark, uri, schema, split_above=split_above)
     if file_format == "csv":
         opts = {**CSV_LOSSLESS, "multiLine": "true", **options}
         if schema is None:

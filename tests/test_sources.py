@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 from sluice.plans.copy_jobs import copy_dedup
 from sluice.plans.warehouse import append_rows, load_csv_to_table, read_table_parallel
 from sluice.sources import jdbc
+from sluice.sources.blocks import csv_records
 from sluice.sources.files import CSV_LOSSLESS, read_csv, read_json_records, write_csv
-from sluice.sources.jdbc import DERBY_DRIVER, derby_url, hash_split_predicates, read_jdbc, read_jdbc_hashed, write_jdbc
+from sluice.sources.jdbc import DERBY_DRIVER, derby_url, hash_split_predicates, read_jdbc, read_jdbc_equal, read_jdbc_hashed, run_in_transaction, write_jdbc
 from sluice.sources.layouts import missing_columns, read_layouts
 
 DERBY = {"driver": DERBY_DRIVER}
@@ -36,6 +37,27 @@ def test_csv_round_trip_is_lossless(spark, scratch):
     assert _norm(back.collect()) == _norm(ROWS)
 
 
+def test_tasks_share_a_large_csv_file_with_line_breaks_in_fields(spark, scratch):
+    """Made-up fields that look like record ends, begin with quotes or span several blocks."""
+    notes = ['say "hi", ok', "line\nbreak", None, "", '"\n"\n\n,"', "x\n" * 400, " pad ", "end\r", "a\r\nb", "\n"]
+    rows = [(i, notes[i % 10], notes[(i * 7 + 3) % 10]) for i in range(100)]
+    layout, path = "id int, note string, last string", f"{scratch}/csv"
+    write_csv(spark.createDataFrame(rows, layout).coalesce(1), path)
+    sizes = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}
+    before = {name: spark.conf.get(name) for name in sizes}
+    try:
+        for name, size in sizes.items():
+            spark.conf.set(name, size)
+        assert csv_records(spark, path).select("block").distinct().count() > 5
+        for schema in (layout, None):
+            back = read_csv(spark, path, schema, split_above=2000)
+            assert back.dtypes == [("id", "int"), ("note", "string"), ("last", "string")]
+            assert _norm(back.collect()) == _norm(rows)
+    finally:
+        for name, size in before.items():
+            spark.conf.set(name, size)
+
+
 def test_copy_dedup_with_inferred_types(spark, scratch):
     df = spark.createDataFrame(ROWS, PEOPLE)
     write_csv(df, f"{scratch}/src")
@@ -68,6 +90,7 @@ def test_jdbc_overwrite_truncate_append(spark, scratch):
     append_rows(df, url, "T", DERBY)
     assert read_jdbc(spark, url, "T", DERBY).count() == 8
     assert read_table_parallel(spark, url, "T", "id", 3, DERBY).count() == 8
+    assert jdbc.read_jdbc_range(spark, url, "T", "id", 0, 3, 3, DERBY).count() == 8
 
 
 def test_hash_splits_are_disjoint_and_complete(spark, scratch):
@@ -83,6 +106,24 @@ def test_hash_splits_are_disjoint_and_complete(spark, scratch):
     assert where.count() == 39
 
 
+def test_equal_splits_of_a_skewed_column(spark, scratch):
+    """A third of the rows share one value, many are null, and the rest lies far apart."""
+    url = derby_url(scratch)
+    skewed = F.when(F.col("id") < 300, 7).when(F.col("id") < 500, None).otherwise(F.pow(F.lit(1.02), F.col("id")).cast("long"))
+    rows = spark.range(900).select("id", skewed.alias("k"), F.concat(F.lit("it's "), skewed.cast("string")).alias("name"))
+    write_jdbc(rows.withColumn("at", F.timestamp_seconds(skewed % 10**9)), url, "S", properties=DERBY)
+    for column in ("k", "name", "at"):
+        if column == "name":  # a text column can't be put in order by this database unless it is short
+            run_in_transaction(spark, url, ['ALTER TABLE S ADD COLUMN "short" VARCHAR(40)', 'UPDATE S SET "short" = CAST("name" AS VARCHAR(40))'], DERBY)
+            column = "short"
+        parts = read_jdbc_equal(spark, url, "S", column, 9, DERBY, hash_expr='"id"')
+        assert sorted(r.id for r in parts.select("id").collect()) == list(range(900))
+        sizes = parts.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+        assert sizes <= 200
+    run_in_transaction(spark, url, ["DELETE FROM S"], DERBY)
+    assert read_jdbc_equal(spark, url, "S", "k", 9, DERBY).count() == 0
+
+
 def test_json_filter_and_text_lines(spark, scratch):
     from sluice.plans.copy_jobs import filter_json, upper_text_lines
 
