@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.llm.expressions import drawn
 from sluice.llm.textbytes import sum_over_grams, text_bytes
 
 UNDETERMINED = "und"
@@ -67,17 +68,17 @@ class LanguageModel:
 def fit_languages(
     labelled: DataFrame, text: str = "text", lang: str = "lang", texts_per_language: int = 2000
 ) -> LanguageModel:
-    """Learn from about ``texts_per_language`` random texts of each language in ``labelled``.
+    """Learn from about ``texts_per_language`` different texts of each language in ``labelled``, drawn at random.
 
     Rows without a text or a language are left out. A bit's classifier weighs each trigram by the
     log of how much more often languages with a 1 use it than languages with a 0.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text != '' and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    sizes = dict(rows.groupBy("lang").agg(F.approx_count_distinct("text")).collect())
     if not sizes:
         return LanguageModel([], codewords(0), np.zeros((2**GRAM_BITS, 0), np.float32))
     shares = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, texts_per_language / n))])
-    sample = rows.where((F.rand(5) < shares[F.col("lang")]) | (shares[F.col("lang")] >= 1))
+    sample = rows.where(drawn("text", shares[F.col("lang")])).distinct()
 
     def count(table: pa.Table) -> pa.Table:
         grams = np.zeros(2**GRAM_BITS, np.int64)

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.llm.expressions import drawn
 from sluice.llm.textbytes import BLOCK_BYTES, text_bytes
 
 GRAM, FEATURE_BITS = 4, 18
@@ -140,7 +141,7 @@ def sampled_labels(labels: DataFrame, key: str, label: str = "quality", rows_per
     if not sizes:
         return rows
     shares = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, rows_per_label / n))])
-    return rows.where((F.rand(5) < shares[F.col(label)]) | (shares[F.col(label)] >= 1)).dropDuplicates([key])
+    return rows.where(drawn(key, shares[F.col(label)])).dropDuplicates([key])
 
 
 def quality_score(model: QualityModel | None, text: Column) -> Column:
