@@ -1,14 +1,18 @@
 """Near-duplicate texts by SimHash fingerprints, found through Golay codewords.
 
 Texts whose 64-bit fingerprints differ in at most three bits are linked. To find such pairs without
-comparing all, a fingerprint is cut into three segments. Three differing bits leave at least two
-segments with at most one of them each. The perfect binary Golay code (23 bits, any word within
-three bits of exactly one codeword) turns a segment into a short index that tolerates this bit: the
-codeword nearest to one segment is always among the codewords within four bits of the other.
+comparing all, a fingerprint is cut into three segments. Of three differing bits either each segment
+has one, or one segment is equal and another has at most one. The perfect binary Golay code (23 bits,
+any word within three bits of exactly one codeword) turns a segment into a short index that tolerates
+this bit: the codeword nearest to one segment is always among the codewords within four bits of the
+other. Keys join three indices in the first case, the equal segment and one index in the second, so
+they have 33 bits or more and chance meetings stay rare among many fingerprints.
 """
 
 from __future__ import annotations
 
+from itertools import permutations
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -21,9 +25,8 @@ from sluice.llm.textbytes import text_bytes
 
 MAX_BITS = 3
 SHINGLE_BLOCK = 1 << 16
-#: First bit and number of bits of each segment, and the pairs of segments looked up together.
+#: First bit and number of bits of each segment.
 SEGMENTS = ((0, 21), (21, 21), (42, 22))
-PAIRS = ((0, 1), (1, 2), (2, 0))
 #: Generator polynomial of the (23, 12) Golay code.
 GOLAY = 0b101011100011
 
@@ -85,19 +88,28 @@ def near_errors() -> np.ndarray:
 
 
 def lookup_keys(prints: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys a fingerprint asks for and keys it is found under, 18 each (-1: none).
+    """Keys a fingerprint asks for (72) and keys it is found under (12); -1 where there is none.
 
     Two fingerprints at most three bits apart share a key, whichever of them asks.
     """
-    near = []
+    segments, near = [], []
     for first, bits in SEGMENTS:
         segment = (prints.astype(np.uint64) >> np.uint64(first)).astype(np.int64) & ((1 << bits) - 1)
         found = errors[_remainder(segment)]
+        segments.append(segment[:, None])
         near.append(np.where(found >= 0, (segment[:, None] ^ found) >> 11, -1))
-    ask, answer = [], []
-    for k, (i, j) in enumerate(PAIRS):
-        ask.append(np.where(near[i] >= 0, k << 24 | near[i] << 12 | near[j][:, :1], -1))
-        answer.append(np.where(near[j] >= 0, k << 24 | near[i][:, :1] << 12 | near[j], -1))
+    nearest = [indices[:, :1] for indices in near]
+
+    # One differing bit in each segment: the asker varies two indices, the other fingerprint the third.
+    two = np.where((near[0][:, :, None] >= 0) & (near[1][:, None, :] >= 0), near[0][:, :, None] << 12 | near[1][:, None, :], -1)
+    two = two.reshape(len(prints), 36)
+    ask = [np.where(two >= 0, two << 12 | nearest[2], -1)]
+    answer = [np.where(near[2] >= 0, nearest[0] << 24 | nearest[1] << 12 | near[2], -1)]
+    # One equal segment and another with at most one differing bit.
+    for kind, (equal, other) in enumerate(permutations(range(3), 2), 1):
+        same = kind << 36 | segments[equal] << 12
+        ask.append(np.where(near[other] >= 0, same | near[other], -1))
+        answer.append(same | nearest[other])
     return np.concatenate(ask, axis=1), np.concatenate(answer, axis=1)
 
 
