@@ -116,6 +116,19 @@ def _with_targets(domains: DataFrame, targets: dict[str, float] | None, evenness
     return domains.select("name", "words", (F.col("weight") * scale).alias("target"))
 
 
+def _rate_after(by_step: list[list[float]], least: float) -> Column:
+    """A document's rate after all steps: ``by_step`` has the moves of the model's domains, column ``moves`` those of its own.
+
+    The expression has the same size after any number of steps, so plans do not grow.
+    """
+    add = lambda total, x: total + x
+    steps = F.from_json(F.lit(json.dumps(by_step)), "array<array<double>>")
+    text = F.transform(steps, lambda moves: F.aggregate(F.zip_with("shares", moves, lambda a, b: a * b), F.lit(0.0), add))
+    own = F.coalesce("moves", F.array().cast("array<double>"))
+    moves = F.zip_with(own, text, lambda a, b: _own() * F.coalesce(a, F.lit(0.0)) + (1 - _own()) * b)
+    return F.aggregate(moves, F.lit(0.0), lambda rate, move: F.greatest(F.lit(least), rate - move))
+
+
 def fitted_rates(members: DataFrame, domains: DataFrame, model: DomainModel, least: float = 0.0, tolerance: float = 1e-3, steps: int = 40) -> DataFrame:
     """``members`` with a column ``rate``, at least ``least``; ``domains`` has columns name, words, target.
 
@@ -129,11 +142,8 @@ def fitted_rates(members: DataFrame, domains: DataFrame, model: DomainModel, lea
     allowed, before = tolerance * (domains.agg(F.sum("target")).first()[0] or 0.0), math.inf
     for step in range(steps):
         of_text = {r["name"]: r["moves"] for r in domains.where(F.col("name").isin(model.domains)).collect()}
-        rate = F.lit(0.0)
-        for i in range(step + 1):
-            text = sum((F.col("shares")[k] * of_text.get(name, [0.0] * (step + 1))[i] for k, name in enumerate(model.domains)), F.lit(0.0))
-            move = _own() * F.coalesce(F.col("moves")[i], F.lit(0.0)) + (1 - _own()) * text
-            rate = F.greatest(F.lit(least), rate - move)
+        by_step = [[of_text.get(name, [0.0] * (step + 1))[i] for name in model.domains] for i in range(step + 1)]
+        rate = _rate_after(by_step, least)
         rated = members.join(domains.select("name", "moves"), "name", "left").withColumn("rate", rate).drop("moves")
         now = _expected_words(rated, model, F.col("rate")).withColumnRenamed("words", "now")
         missed = domains.join(now, "name", "left").withColumn("miss", F.coalesce("now", F.lit(0.0)) - F.col("target"))
