@@ -11,7 +11,7 @@ they have 33 bits or more and chance meetings stay rare among many fingerprints.
 
 from __future__ import annotations
 
-from itertools import permutations
+from itertools import combinations, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -77,9 +77,7 @@ def _remainder(words: np.ndarray) -> np.ndarray:
 
 def near_errors() -> np.ndarray:
     """For each remainder, the one or six error patterns of at most four bits that lead to it (-1: none)."""
-    patterns = np.arange(1 << 23)
-    patterns = patterns[np.bitwise_count(patterns) <= 4]
-    patterns = patterns[np.argsort(np.bitwise_count(patterns), kind="stable")]
+    patterns = np.array([sum(1 << bit for bit in bits) for errors in range(5) for bits in combinations(range(23), errors)])
     table, filled = np.full((2048, 6), -1), np.zeros(2048, int)
     for remainder, pattern in zip(_remainder(patterns).tolist(), patterns.tolist(), strict=True):
         table[remainder, filled[remainder]] = pattern
@@ -140,12 +138,15 @@ def linked_prints(prints: DataFrame) -> DataFrame:
     In a large group of near copies almost every pair is close. So each fingerprint is first
     compared with only the commonest one under each of its keys; the components that this gives are
     then joined by whatever pairs between different components remain. No link is lost.
+
+    Rows with keys are many times as large as the fingerprints by which Spark would judge their size,
+    so they are always shuffled, never broadcast.
     """
     ask, answer = _keyed(prints)
     both = ask.union(answer)
     centre = both.groupBy("key").agg(F.max(F.struct("copies", "fp")).alias("top"), F.count("*").alias("n"))
     centre = centre.where("n > 1").select("key", F.col("top.fp").alias("centre"))
-    stars = both.join(centre, "key").where((F.col("fp") != F.col("centre")) & _close(F.col("fp"), F.col("centre")))
+    stars = both.join(centre.hint("merge"), "key").where((F.col("fp") != F.col("centre")) & _close(F.col("fp"), F.col("centre")))
     stars = stored(stars.select("fp", "centre").distinct(), "simhash-stars")
     groups = connected_components(stars)
     known = prints.join(groups, prints["fp"] == groups["node"], "left").select(
@@ -154,7 +155,7 @@ def linked_prints(prints: DataFrame) -> DataFrame:
     ask, answer = _keyed(stored(known, "simhash-groups"))
     a, b = ask.alias("a"), answer.alias("b")
     rest = a.join(
-        b,
+        b.hint("merge"),
         (F.col("a.key") == F.col("b.key"))
         & (F.col("a.component") < F.col("b.component"))
         & _close(F.col("a.fp"), F.col("b.fp")),
