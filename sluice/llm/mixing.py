@@ -13,6 +13,9 @@ import json
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +28,10 @@ TRUST = 0.9
 
 @dataclass(frozen=True)
 class DomainModel:
-    """``weights[b][k]`` is the log of how often texts of domain k use words of bucket b."""
+    """``weights[b, k]`` is the log of how often texts of domain k use words of bucket b."""
 
     domains: list[str]
-    weights: list[list[float]]
+    weights: np.ndarray
 
 
 def _words(text: str) -> Column:
@@ -50,18 +53,15 @@ def fit_domains(
     rows = labelled.where(F.col(domain).isNotNull() & F.col(text).isNotNull()).select(F.col(domain).cast("string").alias("domain"), F.col(text).alias("text"))
     sizes = dict(rows.groupBy("domain").count().orderBy(F.desc("count"), "domain").limit(most_domains).collect())
     if not sizes:
-        return DomainModel([], [])
+        return DomainModel([], np.zeros((BUCKETS, 0)))
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, texts_per_domain / n))])[F.col("domain")]
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
     words = rows.where(chance < share).select("domain", _words("text").alias("word"))
-    counts = words.groupBy("domain", _bucket("word").alias("bucket")).count().collect()
+    counts = words.groupBy("domain", _bucket("word").alias("bucket")).count().toArrow()
     domains = sorted(sizes)
-    totals = dict.fromkeys(domains, 0.5 * BUCKETS)
-    table = [[0.5] * len(domains) for _ in range(BUCKETS)]
-    for row in counts:
-        table[row["bucket"]][domains.index(row["domain"])] += row["count"]
-        totals[row["domain"]] += row["count"]
-    return DomainModel(domains, [[math.log(n / totals[k]) for n, k in zip(line, domains, strict=True)] for line in table])
+    table = np.full((BUCKETS, len(domains)), 0.5)
+    table[counts["bucket"].to_numpy(), pc.index_in(counts["domain"], pa.array(domains)).to_numpy()] += counts["count"].to_numpy()
+    return DomainModel(domains, np.log(table / table.sum(axis=0)))
 
 
 def memberships(docs: DataFrame, model: DomainModel, key: str = "doc_id", text: str = "text", domain: str = "source") -> DataFrame:
@@ -69,12 +69,15 @@ def memberships(docs: DataFrame, model: DomainModel, key: str = "doc_id", text:
 
     Rows that share key and domain count as one document. Evidence is divided by the root of its
     length, so that long texts keep mixed shares. Null and empty texts have no words and equal shares.
+    Weights are a small broadcast table: as constants they would fill every plan, and the driver with it.
     """
     count = len(model.domains)
     words = docs.select(F.col(key).alias("key"), F.col(domain).cast("string").alias("name"), _words(text).alias("word"))
     there = F.coalesce(F.col("word") != "", F.lit(False))
-    weights = [F.from_json(F.lit(json.dumps([round(line[k], 5) for line in model.weights])), "array<double>") for k in range(count)]
-    sums = [F.sum(F.when(there, F.get(weights[k], _bucket("word")))).alias(f"sum{k}") for k in range(count)]
+    columns = {f"weight{k}": model.weights[:, k].round(5) for k in range(count)}
+    weights = docs.sparkSession.createDataFrame(pa.table({"bucket": np.arange(BUCKETS, dtype=np.int32), **columns}))
+    words = words.withColumn("bucket", _bucket("word")).join(F.broadcast(weights), "bucket", "left")
+    sums = [F.sum(F.when(there, F.col(name))).alias(f"sum{k}") for k, name in enumerate(columns)]
     found = words.groupBy("key", "name").agg(F.count(F.when(there, 1)).alias("tokens"), *sums)
     scores = F.array(*[F.coalesce(F.col(f"sum{k}"), F.lit(0.0)) / F.sqrt(F.greatest("tokens", F.lit(1))) for k in range(count)])
     found = found.select("key", "name", "tokens", scores.alias("scores"))
